@@ -14,9 +14,24 @@ import pytest
 
 from cohortlens.plans import jobs
 from cohortlens.plans.reference_sql import reference_sql
+from cohortlens.streaming import jobs as stream_jobs
 
 SQL = reference_sql()
-SINK_JOBS = {"name_directory", "shard_by_initial", "initial_shard_lookup", "fact_snapshot", "ingest_text_lines"}
+SINK_JOBS = {
+    "name_directory",
+    "shard_by_initial",
+    "initial_shard_lookup",
+    "fact_snapshot",
+    "ingest_text_lines",
+    "stats_snapshot",
+    "export_stats",
+    "publish_leaderboards",
+    "export_all",
+    "refresh_from_text_lines",
+    "stream_text_line_ingest",
+    "stream_yearly_count",
+    "stream_name_stats",
+}
 TABLES = ["name_counts", "state_text_lines", "state_archives"]
 
 
@@ -58,7 +73,7 @@ def same_rows(actual, expected):
 @pytest.mark.parametrize("query", sorted(SQL))
 def test_job_matches_reference_sql(spark, data_dir, tmp_path, query, scale):
     folder = str(data_dir / scale)
-    job = getattr(jobs, query)
+    job = getattr(jobs, query, None) or getattr(stream_jobs, query)
     kwargs = {"out_dir": str(tmp_path / "out")} if query in SINK_JOBS else {}
     df = job(spark, folder, **kwargs)
     actual = [tuple(r) for r in df.collect()]
