@@ -50,7 +50,9 @@ def dense_yearly(facts: DataFrame, axis: list[int]) -> DataFrame:
             F.coalesce(F.try_element_at(F.col("by_year"), y), F.lit(0)).cast("bigint").alias("count"),
         ),
     )
-    return per_name.select("name", F.inline(points))
+    # inline_outer: the axis is never empty here, and unlike inline it adds no
+    # inferred filter that would evaluate the expansion twice.
+    return per_name.select("name", F.inline_outer(points))
 
 
 def has_years(axis: list[int], years: list[int]) -> bool:
@@ -98,7 +100,7 @@ def rolling_mean(facts: DataFrame, axis: list[int], window: int = ROLLING_WINDOW
         else:
             mean = F.lit(None).cast("double")
         points.append(F.struct(F.lit(y).alias("year"), mean.alias("rolling_mean")))
-    return sums.select("name", F.inline(F.array(*points)))
+    return sums.select("name", F.inline_outer(F.array(*points)))
 
 
 def trend_sums(axis: list[int]) -> list[int] | None:

@@ -7,6 +7,7 @@ caller says.  :func:`build_session` is a convenience for local runs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -58,10 +59,16 @@ def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint and return it.
 
     Used for intermediate tables that several later steps read, so a lost
-    executor never forces the whole upstream plan to rerun.
+    executor never forces the whole upstream plan to rerun.  The rows are
+    persisted while the checkpoint is written, so the plan runs once rather
+    than once for the count and again for the checkpoint files.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
