@@ -36,23 +36,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, failing loudly when none is set.
+    """Return the session's checkpoint folder.
 
-    The folder must be on storage every executor can reach; it is the only
-    place where this library cuts lineage.
+    The folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``) is used as is.  Only when neither is
+    set does the library use ``_checkpoints`` below the session's warehouse
+    folder, which is where the session already writes its tables.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a shared location "
-        "before running jobs that cut lineage"
-    )
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def materialize(df):
