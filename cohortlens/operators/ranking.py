@@ -34,14 +34,27 @@ def rank_buckets(spark, requested: int | None = None) -> int:
 
 
 def value_bounds(df: DataFrame, columns: list[str], buckets: int) -> dict[str, list[float]]:
-    """Approximate quantile bounds of several value columns in one pass."""
+    """Bucket bounds for several value columns, from one pass.
+
+    Bounds are approximate quantiles of each column's *distinct* values, so
+    every bucket gets a similar number of values to rank even when most rows
+    share a few values.  The columns are stacked as ``(column, value)``, made
+    distinct, and summarised per column.
+    """
     if buckets <= 1 or not columns:
         return {c: [] for c in columns}
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(
-        *[F.percentile_approx(F.col(c).cast("double"), probs, _BOUND_ACCURACY).alias(c) for c in columns]
-    ).collect()[0]
-    return {c: sorted({float(v) for v in (row[c] or []) if v is not None}) for c in columns}
+    stacked = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])
+        ).alias("entry")
+    ).select("entry.column", "entry.value")
+    distinct_values = stacked.where(F.col("value").isNotNull()).distinct()
+    rows = distinct_values.groupBy("column").agg(
+        F.percentile_approx("value", probs, _BOUND_ACCURACY).alias("bounds")
+    ).collect()
+    found = {r["column"]: sorted({float(v) for v in r["bounds"] if v is not None}) for r in rows}
+    return {c: found.get(c, []) for c in columns}
 
 
 def dense_rank_desc(
