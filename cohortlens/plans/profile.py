@@ -24,6 +24,7 @@ Plan, designed so the fact table is scanned once and shuffled once:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -237,9 +238,17 @@ def assemble(summary: DataFrame, ranks: DataFrame, similar: DataFrame, maxima: d
 def build_profile(
     facts: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, cutoff: float = SIMILARITY_CUTOFF
 ) -> Profile:
-    """Compute the per-name profile of ``facts`` (see module docstring)."""
+    """Compute the per-name profile of ``facts`` (see module docstring).
+
+    The rankings and the similar names both read only the summary, so they
+    are submitted as two concurrent Spark jobs; the cluster runs their tasks
+    side by side instead of one small stage after another.
+    """
     summary, _ = summarize(facts, as_of_year)
-    ranks = materialize(ranks_long(summary))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ranks_job = pool.submit(lambda: materialize(ranks_long(summary)))
+        similar_job = pool.submit(lambda: materialize(similar_names(summary, cutoff)))
+        ranks = ranks_job.result()
+        similar = similar_job.result()
     maxima = rank_maxima(ranks)
-    similar = similar_names(summary, cutoff)
     return Profile(assemble(summary, ranks, similar, maxima), ranks, summary)
