@@ -180,11 +180,29 @@ def trending_value(gender: Column) -> Column:
 
 def summarize(facts: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> tuple[DataFrame, list[int]]:
     """Checkpointed per-name summary and the year axis."""
-    cube = materialize(name_cube(facts))
+    return summarize_cube(materialize(name_cube(facts)), as_of_year)
+
+
+def summarize_cube(cube: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> tuple[DataFrame, list[int]]:
+    """Checkpointed per-name summary and the year axis of a stored cube."""
     axis = cube_axis(cube)
     return materialize(name_summary(cube, axis, as_of_year)), axis
 
 
+CUBE_KEYS = ["name", "year", "gender", "state", "level"]
+CUBE_MEASURES = ["births", "rows", "male", "female"]
+
+
+def merge_cubes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Add two cubes group by group (every cube measure is a sum or a count).
+
+    The cube of a union of fact tables equals the merge of their cubes, so a
+    stream can keep the cube as its state and fold each batch into it.
+    """
+    both = left.select(*CUBE_KEYS, *CUBE_MEASURES).unionByName(right.select(*CUBE_KEYS, *CUBE_MEASURES))
+    return both.groupBy(*CUBE_KEYS).agg(*[F.sum(m).alias(m) for m in CUBE_MEASURES])
+
+
 def ranks_long(summary: DataFrame, boards: list[str] | None = None) -> DataFrame:
     """``(board, name, rank)`` for the six rankings, before any backfill."""
     boards = boards or RANK_BOARDS
@@ -244,7 +262,14 @@ def build_profile(
     are submitted as two concurrent Spark jobs; the cluster runs their tasks
     side by side instead of one small stage after another.
     """
-    summary, _ = summarize(facts, as_of_year)
+    return profile_from_cube(materialize(name_cube(facts)), as_of_year, cutoff)
+
+
+def profile_from_cube(
+    cube: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, cutoff: float = SIMILARITY_CUTOFF
+) -> Profile:
+    """The profile from a stored cube (see :func:`name_cube`)."""
+    summary, _ = summarize_cube(cube, as_of_year)
     with ThreadPoolExecutor(max_workers=2) as pool:
         ranks_job = pool.submit(lambda: materialize(ranks_long(summary)))
         similar_job = pool.submit(lambda: materialize(similar_names(summary, cutoff)))

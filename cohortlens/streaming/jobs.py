@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import ARCHIVES_SCHEMA, DEFAULT_AS_OF_YEAR, FACT_COLUMNS, FACT_SCHEMA, TEXT_LINES_SCHEMA
 from cohortlens.plans.jobs import TEXT_FACT_COLUMNS, _root, text_rejects
-from cohortlens.plans.profile import build_profile
+from cohortlens.plans.profile import CUBE_KEYS, CUBE_MEASURES, build_profile, merge_cubes, name_cube, profile_from_cube
 from cohortlens.sinks.publish import _filesystem, publish, read_current, replace_table
 from cohortlens.sources import archives as arc
 from cohortlens.sources.lines import is_data_file, parse_lines, valid_lines
@@ -154,39 +154,57 @@ def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
     return current.drop("archive_id")
 
 
+CUBE_SCHEMA = (
+    "name string, year int, gender string, state string, level string, "
+    "births bigint, rows bigint, male bigint, female bigint, through_batch bigint"
+)
+
+
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the ``batch_id`` partition of ``path``; a replay overwrites only it."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 def stream_name_stats(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, out_dir: str | None = None):
     """Keep the per-name profile current while text lines stream in.
 
-    Each micro-batch appends its facts under its batch id (a replayed batch
-    overwrites its own folder only) and then republishes the profile of all
-    stored facts.
+    The stream's state is the profile's grouping-set cube (see
+    :func:`cohortlens.plans.profile.name_cube`), which is additive: the cube of
+    all lines so far is the stored cube merged with the cube of the new
+    micro-batch.  Each batch therefore shuffles cube-sized data, not the whole
+    fact history.  The stored cube records the last batch folded into it, so a
+    batch replayed after a crash (its cube already published) is not counted
+    twice.  Malformed lines go to a quarantine partition of their batch, and
+    the profile is republished from the merged cube after every batch.
     """
     root = _root(spark, source_dir, out_dir, "stream_name_stats")
-    facts_path = f"{root}/facts"
     parsed = parsed_text_stream(spark, source_dir)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        (
-            valid_lines(batch)
-            .select(*FACT_COLUMNS)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(facts_path)
-        )
-        stored = spark.read.schema(FACT_SCHEMA).parquet(facts_path)
-        publish(build_profile(stored, as_of_year).table, root, "profile")
+        _write_batch_partition(text_rejects(batch), f"{root}/quarantine", batch_id)
+        stored = read_current(spark, root, "cube", CUBE_SCHEMA)
+        folded = stored is not None and stored.agg(F.max("through_batch")).first()[0] >= batch_id
+        if not folded:
+            fresh = name_cube(valid_lines(batch).select(*FACT_COLUMNS))
+            cube = fresh if stored is None else merge_cubes(stored, fresh)
+            publish(cube.select(*CUBE_KEYS, *CUBE_MEASURES).withColumn("through_batch", F.lit(batch_id)), root, "cube")
+        cube = read_current(spark, root, "cube", CUBE_SCHEMA).drop("through_batch")
+        publish(profile_from_cube(cube, as_of_year).table, root, "profile")
 
     query = (
         parsed.writeStream.foreachBatch(refresh)
-        .option("checkpointLocation", f"{root}/_checkpoints/facts")
+        .option("checkpointLocation", f"{root}/_checkpoints/lines")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
     current = read_current(spark, root, "profile")
     if current is None:
-        stored = spark.createDataFrame([], FACT_SCHEMA)
-        return build_profile(stored, as_of_year).table
+        return build_profile(spark.createDataFrame([], FACT_SCHEMA), as_of_year).table
     return current

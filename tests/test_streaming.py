@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from cohortlens.config import FACT_COLUMNS
 from cohortlens.plans import jobs
 from cohortlens.plans.profile import build_profile
+from cohortlens.sinks.publish import read_current
 from cohortlens.streaming import jobs as streams
 
 
@@ -92,3 +93,35 @@ def test_name_stats_stream_equals_batch_profile(spark, data_dir, tmp_path):
     facts = jobs.ingest_text_lines(spark, staging, out_dir=str(tmp_path / "batch")).select(*FACT_COLUMNS)
     expected = build_profile(facts).table
     assert rows(final, expected.columns) == rows(expected, expected.columns)
+
+
+def test_name_stats_stream_quarantines_and_survives_replay(spark, data_dir, tmp_path):
+    staging = str(tmp_path / "staging")
+    out = str(tmp_path / "out")
+    root = os.path.join(out, "stream_name_stats")
+    pieces = stage(data_dir, staging, "state_text_lines", 2)
+    write_part(*pieces[0])
+    streams.stream_name_stats(spark, staging, out_dir=out)
+    write_part(*pieces[1])
+    once = streams.stream_name_stats(spark, staging, out_dir=out)
+    expected = rows(once, once.columns)
+    # A crash after the profile was published but before the stream recorded
+    # the batch as done: drop the newest commit marker so the batch replays.
+    commits = os.path.join(root, "_checkpoints", "lines", "commits")
+    newest = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(newest)))
+    sidecar = os.path.join(commits, f".{newest}.crc")
+    if os.path.exists(sidecar):
+        os.remove(sidecar)
+    replayed = streams.stream_name_stats(spark, staging, out_dir=out)
+    assert rows(replayed, replayed.columns) == expected
+    # Nothing new: a further run changes nothing.
+    again = streams.stream_name_stats(spark, staging, out_dir=out)
+    assert rows(again, again.columns) == expected
+    quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
+    batch_root = str(tmp_path / "batch")
+    jobs.ingest_text_lines(spark, staging, out_dir=batch_root)
+    batch_rejects = read_current(spark, os.path.join(batch_root, "text_lines"), "quarantine")
+    columns = ["ref_id", "file", "line_no", "line", "reason"]
+    assert quarantined.count() > 0
+    assert rows(quarantined, columns) == rows(batch_rejects, columns)
