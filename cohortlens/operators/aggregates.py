@@ -10,7 +10,7 @@ rows, not births: a repeated row counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import generation, modal_values, share_percent
@@ -167,3 +167,36 @@ def peak_generation(facts: DataFrame) -> DataFrame:
 def text_length(facts: DataFrame) -> DataFrame:
     """Number of characters (code points) of each distinct name."""
     return distinct_names(facts).select("name", F.char_length("name").cast("bigint").alias("text_length"))
+
+
+def yearly_gender_births(facts: DataFrame) -> DataFrame:
+    """Births per (year, gender, name), summed over regions."""
+    return facts.groupBy("year", "gender", "name").agg(F.sum("count").alias("births"))
+
+
+def state_profile(facts: DataFrame) -> DataFrame:
+    """Per (name, state): births, share of the name's births, first and peak year.
+
+    ``share`` is the state's percentage of the name's births (null when the
+    name has no births at all); ``peak_year`` is the state's year with the
+    most births of the name, the earliest such year on a tie.  Every step is
+    a partial aggregate, so a name or state holding most rows is combined on
+    the mappers first; the share's window groups one name's states only.
+    """
+    yearly = facts.groupBy("name", "state", "year").agg(F.sum("count").alias("births"))
+    per_state = yearly.groupBy("name", "state").agg(
+        F.sum("births").alias("births"),
+        F.min("year").alias("first_year"),
+        F.min_by("year", F.struct(-F.col("births"), F.col("year"))).alias("peak_year"),
+    )
+    name_births = F.sum("births").over(Window.partitionBy("name"))
+    return per_state.select(
+        "name",
+        "state",
+        "births",
+        share_percent(F.col("births").cast("double"), F.when(name_births != 0, name_births.cast("double"))).alias(
+            "share"
+        ),
+        "first_year",
+        "peak_year",
+    )

@@ -92,6 +92,25 @@ def dense_rank_desc(
     return ranked_rows.join(ranked_values, ranked_rows[value_col] == ranked_values["_v"]).drop("_v")
 
 
+
+def dense_rank_within(df: DataFrame, group_cols: list[str], value_col: str, rank_col: str) -> DataFrame:
+    """Add ``rank_col``: dense rank of ``value_col`` within each group, 1 for the largest.
+
+    Only the distinct ``(group, value)`` pairs are ranked (one window task
+    per group), then joined back to the rows.  A group's distinct values are
+    far fewer than its rows: ``k`` distinct non-negative integer totals sum
+    to at least ``k(k-1)/2``, so a group whose totals add up to ``S`` has at
+    most about ``sqrt(2S)`` of them, however many names share a total.
+    Rows whose value or group key is null are dropped.
+    """
+    ranked_rows = df.where(F.col(value_col).isNotNull())
+    values = ranked_rows.select(*group_cols, F.col(value_col).alias("_v")).distinct()
+    order = Window.partitionBy(*group_cols).orderBy(F.desc("_v"))
+    ranked_values = values.select(
+        *group_cols, F.col("_v").alias(value_col), F.dense_rank().over(order).cast("bigint").alias(rank_col)
+    )
+    return ranked_rows.join(ranked_values, [*group_cols, value_col]).select(*df.columns, rank_col)
+
 def leaderboard(ranks: DataFrame, rank_col: str, n: int) -> DataFrame:
     """First ``n`` rows by rank, then name (code-point order): ``(name, rank)``.
 

@@ -25,7 +25,7 @@ from cohortlens.config import (
 )
 from cohortlens.operators import aggregates as agg
 from cohortlens.operators import timeseries as ts
-from cohortlens.operators.ranking import dense_rank_desc, leaderboard as top_rows
+from cohortlens.operators.ranking import dense_rank_desc, dense_rank_within, leaderboard as top_rows
 from cohortlens.operators.similarity import (
     closest_matches as shortlist,
     popular_matches as popular,
@@ -154,6 +154,11 @@ def text_length(spark, source_dir):
     return agg.text_length(load_facts(spark, source_dir))
 
 
+def state_profile(spark, source_dir):
+    """Per name and state: births, share of the name's births, first and peak year."""
+    return agg.state_profile(load_facts(spark, source_dir))
+
+
 # --- yearly series ----------------------------------------------------------
 
 
@@ -208,6 +213,14 @@ def overall_female_rank(spark, source_dir):
     return _gender_rank(load_facts(spark, source_dir), "F", "overall_female_rank")
 
 
+def yearly_gender_rank(spark, source_dir):
+    """Dense rank of names by births within each year and gender (1 = most births)."""
+    births = agg.yearly_gender_births(load_facts(spark, source_dir))
+    return dense_rank_within(births, ["year", "gender"], "births", "rank").select(
+        "year", "gender", "name", "births", "rank"
+    )
+
+
 def _latest_gender_rank(spark, source_dir, gender: str, column: str) -> DataFrame:
     facts = load_facts(spark, source_dir)
     latest = agg.latest_year(facts)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import aggregates as agg
 from cohortlens.operators import timeseries as ts
-from cohortlens.operators.ranking import leaderboard
+from cohortlens.operators.ranking import dense_rank_within, leaderboard
 from cohortlens.plans.profile import build_profile
 from cohortlens.sinks.shards import with_initial
 from cohortlens.sources.facts import valid_facts
@@ -124,3 +124,49 @@ def test_percent_change_float_order(spark, facts_of):
     got = rows_by_name(ts.latest_percent_change(facts, agg.axis_years(facts)), "latest_percent_change")
     assert got == {"Up": (120 / 100 - 1) * 100}
     assert got["Up"] == 19.999999999999996
+
+
+def test_yearly_gender_rank_sums_states_and_ties(spark, facts_of):
+    facts = facts_of(
+        [
+            ("AK", "F", 2000, "Ann", 5),
+            ("TX", "F", 2000, "Ann", 5),  # Ann: 10 over two states
+            ("AK", "F", 2000, "Bea", 10),  # ties with Ann
+            ("AK", "F", 2000, "Cy", 3),
+            ("AK", "F", 2000, "Cy", 3),  # repeated row adds again: 6
+            ("AK", "M", 2000, "Ann", 1),  # other gender, own ranking
+            ("AK", "F", 2001, "Cy", 0),  # zero births still ranked
+        ]
+    )
+    births = agg.yearly_gender_births(facts)
+    got = {
+        (r["year"], r["gender"], r["name"]): (r["births"], r["rank"])
+        for r in dense_rank_within(births, ["year", "gender"], "births", "rank").collect()
+    }
+    assert got == {
+        (2000, "F", "Ann"): (10, 1),
+        (2000, "F", "Bea"): (10, 1),
+        (2000, "F", "Cy"): (6, 2),
+        (2000, "M", "Ann"): (1, 1),
+        (2001, "F", "Cy"): (0, 1),
+    }
+
+
+def test_state_profile_share_and_peak(spark, facts_of):
+    facts = facts_of(
+        [
+            ("AK", "F", 1990, "Ann", 3),
+            ("AK", "M", 1990, "Ann", 1),  # genders add up within the year
+            ("AK", "F", 1995, "Ann", 4),  # tie with 1990: earliest year is the peak
+            ("TX", "F", 2001, "Ann", 12),
+            ("TX", "F", 2001, "Ann", 12),  # repeated row counts twice
+            ("AK", "F", 1980, "Zed", 0),  # a name with no births at all
+        ]
+    )
+    got = {(r["name"], r["state"]): r.asDict() for r in agg.state_profile(facts).collect()}
+    ak, tx = got[("Ann", "AK")], got[("Ann", "TX")]
+    assert (ak["births"], ak["first_year"], ak["peak_year"]) == (8, 1990, 1990)
+    assert (tx["births"], tx["first_year"], tx["peak_year"]) == (24, 2001, 2001)
+    assert abs(ak["share"] - 8 / 32 * 100) < 1e-12 and abs(tx["share"] - 24 / 32 * 100) < 1e-12
+    zed = got[("Zed", "AK")]
+    assert zed["births"] == 0 and zed["share"] is None and zed["peak_year"] == 1980

@@ -6,7 +6,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortlens.operators.ranking import dense_rank_desc, value_bounds
+from cohortlens.operators.ranking import dense_rank_desc, dense_rank_within, value_bounds
 
 
 def reference_ranks(values):
@@ -44,3 +44,33 @@ def test_dense_rank_of_longs(spark):
     df = spark.createDataFrame([("a", 5), ("b", 9), ("c", 5), ("d", 1)], "name string, total bigint")
     got = {r["name"]: r["r"] for r in dense_rank_desc(df, "total", "r").collect()}
     assert got == {"b": 1, "a": 2, "c": 2, "d": 3}
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["g1", "g2", "g3"]), st.one_of(st.none(), st.integers(0, 12))),
+        min_size=0,
+        max_size=60,
+    )
+)
+def test_grouped_dense_rank_matches_pandas(spark, rows):
+    named = [(f"n{i}", g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(named, "name string, grp string, v bigint")
+    got = {r["name"]: r["rank"] for r in dense_rank_within(df, ["grp"], "v", "rank").collect()}
+    frame = pd.DataFrame([r for r in named if r[2] is not None], columns=["name", "grp", "v"])
+    expected = {}
+    if len(frame):
+        frame["rank"] = frame.groupby("grp")["v"].rank(method="dense", ascending=False).astype(int)
+        expected = dict(zip(frame["name"], frame["rank"]))
+    assert got == expected
+
+
+def test_grouped_dense_rank_keeps_rows_sharing_a_value(spark):
+    # Many rows of one group share one value: each row keeps its own rank row.
+    rows = [(f"n{i}", "hot", 5) for i in range(200)] + [("top", "hot", 9), ("solo", "cold", 1)]
+    df = spark.createDataFrame(rows, "name string, grp string, v bigint")
+    got = dense_rank_within(df, ["grp"], "v", "rank").collect()
+    assert len(got) == 202
+    ranks = {r["name"]: r["rank"] for r in got}
+    assert ranks["top"] == 1 and ranks["n17"] == 2 and ranks["solo"] == 1
