@@ -107,23 +107,36 @@ def stream_yearly_count(spark, source_dir, out_dir: str | None = None):
     return current if current is not None else spark.createDataFrame([], YEARLY_SCHEMA)
 
 
-def merge_releases(current: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Choose each feed's newest release from stored facts and a new batch.
+RELEASES_SCHEMA = "source_id bigint, archive_id bigint, published_at timestamp_ntz"
 
-    Returns ``(chosen, stale)``: ``chosen`` has the batch archives that now win
-    their feed; ``stale`` lists feeds whose stored rows they replace.
+
+def merge_releases(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Choose each feed's newest release from the stored choices and a new batch.
+
+    ``stored`` is the releases table ``(source_id, archive_id, published_at)``
+    with one row per feed, kept apart from the facts so that a release
+    without any valid line still counts as its feed's newest.  Returns
+    ``(chosen, stale)``: ``chosen`` has the batch archives that now win their
+    feed; ``stale`` lists feeds whose stored rows they replace.
     """
     incoming = arc.newest_releases(batch).withColumn("_new", F.lit(True))
-    if current is None:
-        return incoming, incoming.select("source_id")
-    stored = current.select("source_id", "published_at", "archive_id").distinct().withColumn("_new", F.lit(False))
-    both = incoming.unionByName(stored)
+    if stored is None:
+        return incoming.drop("_new"), incoming.select("source_id")
+    both = incoming.unionByName(stored.select(*incoming.columns[:-1]).withColumn("_new", F.lit(False)))
     key = F.struct(F.col("published_at"), -F.col("archive_id"))
     winners = both.groupBy("source_id").agg(F.max_by(F.struct("archive_id", "published_at", "_new"), key).alias("w"))
     chosen = winners.where(F.col("w._new")).select("source_id", "w.archive_id", "w.published_at")
     return chosen, chosen.select("source_id")
 
 
+def stored_releases(spark: SparkSession, root: str, facts: DataFrame | None) -> DataFrame | None:
+    """The stored release choice per feed (from the facts of older outputs)."""
+    releases = read_current(spark, root, "releases", RELEASES_SCHEMA)
+    if releases is None and facts is not None:
+        releases = facts.select("source_id", "archive_id", "published_at").distinct()
+    return releases
+
+
 def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
     """Keep the fact table equal to the newest release of every feed."""
     root = _root(spark, source_dir, out_dir, "stream_archives")
@@ -131,7 +144,8 @@ def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         current = read_current(spark, root, "facts", RELEASE_FACT_SCHEMA)
-        chosen, stale = merge_releases(current, batch.select("archive_id", "source_id", "published_at"))
+        releases = stored_releases(spark, root, current)
+        chosen, stale = merge_releases(releases, batch.select("archive_id", "source_id", "published_at"))
         picked = batch.join(chosen.select("archive_id"), "archive_id", "left_semi")
         lines = arc.expand_archives(picked).join(chosen, "archive_id")
         parsed = parse_lines(lines, "line")
@@ -139,7 +153,11 @@ def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
         fresh = valid_lines(parsed).select("source_id", "published_at", "archive_id", *FACT_COLUMNS)
         kept = fresh if current is None else current.join(stale, "source_id", "left_anti").unionByName(fresh)
         if current is None or chosen.limit(1).count() > 0:
+            # Facts first, then the choice per feed: a batch replayed after a
+            # stop between the two writes recomputes the same facts.
             publish(kept, root, "facts")
+            choices = chosen if releases is None else releases.join(stale, "source_id", "left_anti").unionByName(chosen)
+            publish(choices, root, "releases")
 
     query = (
         archives.writeStream.foreachBatch(upsert)

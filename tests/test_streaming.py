@@ -125,3 +125,52 @@ def test_name_stats_stream_quarantines_and_survives_replay(spark, data_dir, tmp_
     columns = ["ref_id", "file", "line_no", "line", "reason"]
     assert quarantined.count() > 0
     assert rows(quarantined, columns) == rows(batch_rejects, columns)
+
+
+def test_archive_stream_keeps_a_newest_release_without_valid_lines(spark, tmp_path):
+    import datetime
+    import io
+    import zipfile
+
+    import pyarrow as pa
+
+    def make_zip(text: str) -> bytes:
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            archive.writestr("AK.TXT", text)
+        return buffer.getvalue()
+
+    def archive_table(rows):
+        columns = ["archive_id", "source_id", "file_name", "published_at", "staged_at", "content"]
+        return pa.table(
+            {c: [r[i] for r in rows] for i, c in enumerate(columns)},
+            schema=pa.schema(
+                [
+                    ("archive_id", pa.int64()),
+                    ("source_id", pa.int64()),
+                    ("file_name", pa.string()),
+                    ("published_at", pa.timestamp("us")),
+                    ("staged_at", pa.timestamp("us")),
+                    ("content", pa.binary()),
+                ]
+            ),
+        )
+
+    # Made-up deliveries: feed 7's 2024 release holds only malformed lines,
+    # and its 2023 release (valid lines) lands after it.
+    day = datetime.datetime
+    newer = (2, 7, "statefirstnames_2024_07.zip", day(2024, 3, 1), day(2024, 3, 2), make_zip("AK,F,2023,Ada\nAK,F,x,Ada,9\n"))
+    other = (3, 8, "statefirstnames_2024_08.zip", day(2024, 3, 1), day(2024, 3, 2), make_zip("AK,M,2023,Bo,12\n"))
+    older = (1, 7, "statefirstnames_2023_07.zip", day(2023, 3, 1), day(2024, 4, 1), make_zip("AK,F,2022,Ada,30\n"))
+    staging = str(tmp_path / "staging")
+    out = str(tmp_path / "out")
+    folder = os.path.join(staging, "state_archives.parquet")
+    os.makedirs(folder)
+    pq.write_table(archive_table([newer, other]), os.path.join(folder, "part-00000.parquet"))
+    streams.stream_archive_ingest(spark, staging, out_dir=out)
+    pq.write_table(archive_table([older]), os.path.join(folder, "part-00001.parquet"))
+    final = streams.stream_archive_ingest(spark, staging, out_dir=out)
+    expected = jobs.newest_release_facts(spark, staging, out_dir=str(tmp_path / "batch"))
+    columns = ["source_id", "published_at", *FACT_COLUMNS]
+    assert rows(final, columns) == rows(expected, columns)
+    assert [r["name"] for r in final.collect()] == ["Bo"]
