@@ -12,7 +12,9 @@ files.  Outputs are exactly-once:
   publishes the complete table as a new version;
 * upserts (newest release per feed, the profile) are computed in
   ``foreachBatch`` from the stored table and the batch, and published as a
-  new version; replaying a batch produces the same version again.
+  new version; replaying a batch produces the same version again.  The
+  release stream also stores which release each feed holds (one row per
+  feed), so a release whose lines are all malformed still counts as newest.
 """
 
 from __future__ import annotations
