@@ -4,7 +4,8 @@ A spaced seed is a fixed mask over consecutive words that hashes some positions
 and ignores the others, so a substituted word at an ignored position does no
 harm.  Every position of every benchmark item and of every document is hashed
 under each mask; where hashes agree, the words around the hit are compared one
-by one and the passage counts if enough of them are equal.
+by one and the passage counts if enough of them are equal.  Words are compared by
+their 64-bit hashes.
 
 The corpus is read once per block of benchmark seeds, without a shuffle of its
 text: positions are enumerated in place, the seeds of one block are broadcast
@@ -13,12 +14,15 @@ text: positions are enumerated in place, the seeds of one block are broadcast
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.text import ascii_lower, read_corpus
+from cohortlens.session import materialize
 
 # 1: the word must agree, 0: it is ignored.
 MASKS = ("110110110101", "101101110011", "111010011011")
@@ -28,6 +32,8 @@ OVERLAP_WORDS = 20
 LEAST_EQUAL = 0.8
 # Benchmark seeds that are broadcast at a time (about 400 bytes each).
 SEEDS_PER_BLOCK = 100_000
+# Places in one stretch of a text, and the words kept before them.
+STRETCH, LEAD = 32, OVERLAP_WORDS - SPAN
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -37,16 +43,51 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), SEPARATORS), "")
 
 
-def _seeds(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row ``(seed, at, words, *kept)`` for each mask and place of rows with ``words``."""
-    placed = rows.where(F.size("words") >= SPAN).select(
-        *kept, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("at")
+def _hashed(text: Column) -> Column:
+    return F.transform(plain_words(text), lambda word: F.xxhash64(word))
+
+
+def _stretches(rows: DataFrame, *kept: str) -> DataFrame:
+    """Cut ``hashes`` into stretches of ``STRETCH`` places, each with the words around them.
+
+    A stretch is small, so the places exploded from it stay small rows however
+    long the text is.  ``around`` starts ``LEAD`` words before place ``first``
+    and is null outside the text.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.size("hashes") - SPAN, F.lit(STRETCH))).alias("first")
+    begin = F.col("first") - LEAD
+    around = F.transform(
+        F.sequence(F.lit(0), F.lit(LEAD + STRETCH + OVERLAP_WORDS - 1)), lambda j: F.get("hashes", begin + j)
     )
-    hashes = [
-        F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + j) for j, used in enumerate(mask) if used == "1"])
+    cut = rows.where(F.size("hashes") >= SPAN).select(*kept, F.size("hashes").alias("n"), "hashes", starts)
+    return cut.select(*kept, "n", "first", around.alias("around"))
+
+
+def _seeds(rows: DataFrame, *kept: str, sieve: Callable[[Column], Column] | None = None) -> DataFrame:
+    """One row ``(seed, at, n, first, around, *kept)`` for each mask and place of rows with ``hashes``.
+
+    ``sieve`` says which seeds are wanted at all.
+    """
+    last = F.least(F.lit(STRETCH - 1), F.col("n") - SPAN - F.col("first"))
+    placed = _stretches(rows, *kept).select("*", F.explode(F.sequence(F.lit(0), last)).alias("step"))
+    seeds = [
+        F.xxhash64(F.lit(i), *[F.get("around", F.col("step") + LEAD + j) for j, used in enumerate(mask) if used == "1"])
         for i, mask in enumerate(MASKS)
     ]
-    return placed.select(*kept, "words", "at", F.explode(F.array(*hashes)).alias("seed"))
+    if sieve:
+        placed = placed.where(reduce(Column.__or__, map(sieve, seeds)))
+    columns = [*kept, "n", "first", "around", (F.col("first") + F.col("step")).alias("at")]
+    return placed.select(*columns, F.explode(F.array(*seeds)).alias("seed"))
+
+
+def _sieve(seeds: DataFrame, count: int) -> Callable[[Column], Column]:
+    """Test that all of ``seeds`` pass and few others: one bit for each hash value, 16 bits for each seed."""
+    words = 1 << max(4, (count // 4).bit_length())
+    slot, bit = F.shiftrightunsigned("seed", 6) % words, F.expr("shiftleft(1L, cast(seed & 63 as int))")
+    table = dict(seeds.groupBy(slot.alias("slot")).agg(F.bit_or(bit)).collect())
+    # A foldable expression, so that every task holds one array of ``words`` longs.
+    bits = F.from_json(F.lit(json.dumps([table.get(i, 0) for i in range(words)])), "array<bigint>")
+    return lambda seed: F.getbit(F.get(bits, (F.shiftrightunsigned(seed, 6) % words).cast("int")), seed.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -57,30 +98,35 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     one overlap.  Null texts and items of fewer than ``SPAN`` words match
     nothing.  Repeated rows are reported once.
     """
-    items = benchmark.where("text is not null").select("item_id", plain_words(F.col("text")).alias("words")).distinct()
-    start = F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP_WORDS - SPAN) // 2, F.size("words") - OVERLAP_WORDS))
-    seeds = _seeds(items, "item_id").select(
-        "seed", "item_id", (F.col("at") - start).alias("lead"), F.slice("words", start + 1, OVERLAP_WORDS).alias("passage")
-    ).distinct()
-    blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
-    texts = documents.where("text is not null").select("doc_id", plain_words(F.col("text")).alias("words"))
+    items = benchmark.where("text is not null").select("item_id", _hashed(F.col("text")).alias("hashes")).distinct()
+    lead = F.col("at") - F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP_WORDS - SPAN) // 2, F.col("n") - OVERLAP_WORDS))
+    begin = F.col("at") - F.col("first") + LEAD - F.col("lead")
+    seeds = (
+        _seeds(items, "item_id")
+        .withColumn("lead", lead)
+        .select("seed", "item_id", "lead", F.slice("around", begin + 1, F.least(F.lit(OVERLAP_WORDS), F.col("n"))).alias("passage"))
+        .distinct()
+    )
+    seeds = materialize(seeds)
+    count = seeds.count()
+    blocks = max(1, -(-count // SEEDS_PER_BLOCK))
+    texts = documents.where("text is not null").select("doc_id", _hashed(F.col("text")).alias("hashes"))
+    equal = F.aggregate(
+        F.transform("passage", lambda word, i: F.when(F.get("around", begin + i) == word, 1).otherwise(0)),
+        F.lit(0),
+        lambda total, x: total + x,
+    )
     found = []
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(blocks)) == block)
-        begin = F.col("at") - F.col("lead")
-        equal = F.aggregate(
-            F.transform("passage", lambda word, i: F.when(F.get("words", begin + i) == word, 1).otherwise(0)),
-            F.lit(0),
-            lambda total, x: total + x,
-        )
         found.append(
-            _seeds(texts, "doc_id")
+            _seeds(texts, "doc_id", sieve=_sieve(part, count // blocks))
             .join(F.broadcast(part), "seed")
             .select(
                 "doc_id",
                 "item_id",
-                F.greatest(F.lit(0), begin).alias("first_word"),
-                (F.least(begin + F.size("passage"), F.size("words")) - 1).alias("last_word"),
+                F.greatest(F.lit(0), F.col("at") - F.col("lead")).alias("first_word"),
+                (F.least(F.col("at") - F.col("lead") + F.size("passage"), F.col("n")) - 1).alias("last_word"),
                 (equal / F.size("passage")).alias("equal_share"),
             )
             .where(F.col("equal_share") >= LEAST_EQUAL)
