@@ -101,8 +101,10 @@ def mix_to_targets(rows: DataFrame) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to rows with ``doc_id``, ``source`` and ``size``.
 
     A null source is a source of its own.  If all sizes are 0 every document
-    is left out; an empty table gives an empty table.
+    is left out; an empty table gives an empty table.  Input columns with the
+    names of the new ones are replaced.
     """
+    rows = rows.drop("source_size", "target", "copies")
     targets = small_side(
         source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), BROADCAST_SOURCES
     ).withColumnRenamed("source", "source_")
