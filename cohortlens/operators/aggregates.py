@@ -27,17 +27,12 @@ def latest_year(facts: DataFrame) -> int | None:
     return row["latest"]
 
 
-def axis_years(facts: DataFrame, max_years: int = 100_000) -> list[int]:
+def axis_years(facts: DataFrame) -> list[int]:
     """Sorted set of years that occur in any fact: the common year axis.
 
-    The axis is a calendar dimension; its size is checked before it is used
-    as a literal in later plans.
+    The axis is a calendar dimension: it does not grow with the facts.
     """
-    years = facts.select("year").distinct()
-    rows = years.limit(max_years + 1).collect()
-    if len(rows) > max_years:
-        raise ValueError(f"year axis has more than {max_years} distinct years")
-    return sorted(r["year"] for r in rows)
+    return sorted(r["year"] for r in facts.select("year").distinct().collect())
 
 
 def year_anchors(facts: DataFrame) -> DataFrame:

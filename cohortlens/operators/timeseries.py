@@ -78,7 +78,9 @@ def latest_percent_change(facts: DataFrame, axis: list[int]) -> DataFrame:
     if not axis or not has_years(axis, [axis[-1] - CHANGE_LOOKBACK]):
         return _empty_like(facts, "name string, latest_percent_change double")
     latest = axis[-1]
-    sums = facts.groupBy("name").agg(births_in(latest).alias("now"), births_in(latest - 1).alias("before"))
+    # Names without births in the base year have no row, so older years are not read.
+    recent = facts.where(F.col("year") >= latest - 1)
+    sums = recent.groupBy("name").agg(births_in(latest).alias("now"), births_in(latest - 1).alias("before"))
     change = growth_percent(F.col("now"), F.col("before"))
     return sums.select("name", change.alias("latest_percent_change")).where(F.col("latest_percent_change").isNotNull())
 
@@ -128,6 +130,7 @@ def recent_trend(facts: DataFrame, axis: list[int]) -> DataFrame:
     years = trend_sums(axis)
     if years is None:
         return _empty_like(facts, "name string, recent_trend double")
-    sums = facts.groupBy("name").agg(*[births_in(y).alias(f"y{i}") for i, y in enumerate(years)])
+    recent = facts.where(F.col("year") >= years[0])
+    sums = recent.groupBy("name").agg(*[births_in(y).alias(f"y{i}") for i, y in enumerate(years)])
     trend = trend_expr(F.col("y0"), F.col("y1"), F.col("y2"), F.col("y3"))
     return sums.select("name", trend.alias("recent_trend")).where(F.col("recent_trend").isNotNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import (
@@ -23,6 +23,7 @@ from cohortlens.config import (
     SIMILAR_KEPT,
     SIMILARITY_CUTOFF,
 )
+from cohortlens.functions.columns import initial
 from cohortlens.operators import aggregates as agg
 from cohortlens.operators import timeseries as ts
 from cohortlens.operators.ranking import dense_rank_desc, dense_rank_within, leaderboard as top_rows
@@ -34,8 +35,8 @@ from cohortlens.operators.similarity import (
 )
 from cohortlens.plans import export
 from cohortlens.plans.profile import RANK_VALUES, build_profile, ranks_long, summarize
+from cohortlens.session import materialize
 from cohortlens.sinks.publish import current_version, read_version, replace_table
-from cohortlens.sinks.shards import read_initial
 from cohortlens.sources import archives as arc
 from cohortlens.sources.facts import load_facts
 from cohortlens.sources.lines import is_data_file, parse_lines, rejected_lines, valid_lines
@@ -349,9 +350,25 @@ def shard_by_initial(spark, source_dir, out_dir: str | None = None):
 
 def initial_shard_lookup(spark, source_dir, c: str = "m", out_dir: str | None = None):
     """Facts of all names whose lower-cased initial is ``c``, read from the shards."""
-    root = _root(spark, source_dir, out_dir)
-    export.publish_shards(load_facts(spark, source_dir), root)
-    return read_initial(spark, f"{root}/{export.SHARDS_FOLDER}", c)
+    facts = load_facts(spark, source_dir).where(initial(F.col("name")) == c)
+    return export.publish_shards(facts, _root(spark, source_dir, out_dir)).select(*FACT_COLUMNS)
+
+
+def name_lookup(
+    spark, source_dir, name: str | None = None, as_of_year: int = DEFAULT_AS_OF_YEAR, out_dir: str | None = None
+):
+    """All facts of one exact name, each with the name's profile.
+
+    The facts are read from the shard of the name's initial.  Without ``name``
+    the name with the most births is shown.
+    """
+    if name is None:
+        top = overall_count(spark, source_dir).orderBy(F.desc("overall_count"), "name").first()
+        name = top["name"] if top else ""
+    shard = initial_shard_lookup(spark, source_dir, name[:1].lower(), out_dir)
+    profile = name_stats(spark, source_dir, as_of_year).where(F.col("name") == name)
+    facts = shard.where(F.col("name") == name)
+    return facts.join(F.broadcast(profile), "name").select(*FACT_COLUMNS, *[c for c in profile.columns if c != "name"])
 
 
 def export_all(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, out_dir: str | None = None):
@@ -401,7 +418,7 @@ TEXT_FACT_COLUMNS = ["line_id", "path", "line_no", *FACT_COLUMNS]
 def ingest_text_lines(spark, source_dir, out_dir: str | None = None):
     """Parse staged text lines into facts; publish facts and quarantine."""
     root = _root(spark, source_dir, out_dir, "text_lines")
-    parsed = _text_data_lines(spark, source_dir)
+    parsed = materialize(_text_data_lines(spark, source_dir))
     replace_table(text_rejects(parsed), root, "quarantine")
     return replace_table(valid_lines(parsed).select(*TEXT_FACT_COLUMNS), root, "facts")
 
@@ -412,7 +429,7 @@ ARCHIVE_FACT_COLUMNS = ["archive_id", "member", "line_no", *FACT_COLUMNS]
 def ingest_archives(spark, source_dir, out_dir: str | None = None):
     """Parse every archive's data members into tagged facts; publish with quarantine."""
     root = _root(spark, source_dir, out_dir, "archives")
-    parsed = arc.parse_archive_lines(arc.expand_archives(read_archives(spark, source_dir)))
+    parsed = materialize(arc.parse_archive_lines(arc.expand_archives(read_archives(spark, source_dir))))
     replace_table(arc.archive_rejects(parsed), root, "quarantine")
     return replace_table(arc.archive_facts(parsed), root, "facts")
 
@@ -423,12 +440,41 @@ def fact_quarantine(spark, source_dir):
     return arc.archive_rejects(archive_parsed).unionByName(text_rejects(_text_data_lines(spark, source_dir)))
 
 
+def release_changes(spark, source_dir):
+    """Births that each release of a feed added, removed or revised against the one before.
+
+    Every group's births count as new in their own release and as old in the
+    feed's next one, so one aggregation compares all releases.
+    """
+    archives = read_archives(spark, source_dir)
+    releases = archives.groupBy("source_id", "published_at").agg(F.min("archive_id").alias("archive_id"))
+    in_feed = Window.partitionBy("source_id").orderBy("published_at")
+    releases = materialize(
+        releases.withColumn("next_at", F.lead("published_at").over(in_feed)).withColumn("place", F.row_number().over(in_feed))
+    )
+    picked = archives.join(releases.select("archive_id"), "archive_id", "left_semi")
+    group = ["state", "gender", "year", "name"]
+    births = valid_lines(parse_lines(arc.expand_archives(picked), "line")).groupBy("archive_id", *group).agg(F.sum("count").alias("births"))
+    none = F.lit(None).cast("bigint")
+    own = F.struct(F.col("published_at"), none.alias("old_count"), F.col("births").alias("new_count"))
+    later = F.struct(F.col("next_at").alias("published_at"), F.col("births").alias("old_count"), none.alias("new_count"))
+    sides = F.array_compact(F.array(F.when(F.col("place") > 1, own), F.when(F.col("next_at").isNotNull(), later)))
+    compared = (
+        births.join(releases, "archive_id")
+        .select("source_id", *group, F.explode(sides).alias("side"))
+        .groupBy("source_id", "side.published_at", *group)
+        .agg(F.max("side.old_count").alias("old_count"), F.max("side.new_count").alias("new_count"))
+    )
+    change = F.coalesce("new_count", F.lit(0)) - F.coalesce("old_count", F.lit(0))
+    return compared.where(~F.col("old_count").eqNullSafe(F.col("new_count"))).withColumn("change", change.cast("bigint"))
+
+
 RELEASE_COLUMNS = ["source_id", "published_at", *FACT_COLUMNS]
 
 
 def release_facts(spark, source_dir, root: str) -> DataFrame:
     """Facts of each feed's newest release, published atomically under ``root``."""
-    parsed = parse_lines(arc.release_lines(read_archives(spark, source_dir)), "line")
+    parsed = materialize(parse_lines(arc.release_lines(read_archives(spark, source_dir)), "line"))
     replace_table(arc.archive_rejects(parsed), root, "quarantine")
     return replace_table(valid_lines(parsed).select(*RELEASE_COLUMNS), root, "facts")
 

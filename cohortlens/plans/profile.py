@@ -78,11 +78,9 @@ def name_cube(facts: DataFrame) -> DataFrame:
     )
 
 
-def cube_axis(cube: DataFrame, max_years: int = 100_000) -> list[int]:
-    """Sorted year axis read from the cube's year rows (size-checked)."""
-    years = cube.where(F.col("level") == "year").select("year").distinct().limit(max_years + 1).collect()
-    if len(years) > max_years:
-        raise ValueError(f"year axis has more than {max_years} distinct years")
+def cube_axis(cube: DataFrame) -> list[int]:
+    """Sorted year axis read from the cube's year rows."""
+    years = cube.where(F.col("level") == "year").select("year").distinct().collect()
     return sorted(r["year"] for r in years)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import ARCHIVES_SCHEMA, DEFAULT_AS_OF_YEAR, FACT_COLUMNS, FACT_SCHEMA, TEXT_LINES_SCHEMA
 from cohortlens.plans.jobs import TEXT_FACT_COLUMNS, _root, text_rejects
 from cohortlens.plans.profile import CUBE_KEYS, CUBE_MEASURES, build_profile, merge_cubes, name_cube, profile_from_cube
+from cohortlens.session import materialize
 from cohortlens.sinks.publish import _filesystem, publish, read_current, replace_table
 from cohortlens.sources import archives as arc
 from cohortlens.sources.lines import is_data_file, parse_lines, valid_lines
@@ -150,8 +151,15 @@ def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
         chosen, stale = merge_releases(releases, batch.select("archive_id", "source_id", "published_at"))
         picked = batch.join(chosen.select("archive_id"), "archive_id", "left_semi")
         lines = arc.expand_archives(picked).join(chosen, "archive_id")
-        parsed = parse_lines(lines, "line")
-        replace_table(arc.archive_rejects(parsed), root, "quarantine")
+        parsed = materialize(parse_lines(lines, "line"))
+        rejected, held = arc.archive_rejects(parsed), read_current(spark, root, "quarantine")
+        if held is not None:
+            # Rows of replaced releases go; so do those of this batch, if it runs again.
+            gone = chosen.select("archive_id")
+            if releases is not None:
+                gone = gone.union(releases.join(stale, "source_id", "left_semi").select("archive_id"))
+            rejected = held.join(gone.toDF("ref_id"), "ref_id", "left_anti").unionByName(rejected)
+        replace_table(rejected, root, "quarantine")
         fresh = valid_lines(parsed).select("source_id", "published_at", "archive_id", *FACT_COLUMNS)
         kept = fresh if current is None else current.join(stale, "source_id", "left_anti").unionByName(fresh)
         if current is None or chosen.limit(1).count() > 0:
@@ -209,7 +217,9 @@ def stream_name_stats(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, o
     def refresh(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(text_rejects(batch), f"{root}/quarantine", batch_id)
         stored = read_current(spark, root, "cube", CUBE_SCHEMA)
-        folded = stored is not None and stored.agg(F.max("through_batch")).first()[0] >= batch_id
+        # An empty cube knows no batch; folding a batch without valid lines again adds nothing.
+        through = None if stored is None else stored.agg(F.max("through_batch")).first()[0]
+        folded = through is not None and through >= batch_id
         if not folded:
             fresh = name_cube(valid_lines(batch).select(*FACT_COLUMNS))
             cube = fresh if stored is None else merge_cubes(stored, fresh)

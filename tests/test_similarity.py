@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from cohortlens.functions.matching import matching_count, similarity
+from cohortlens.functions.matching import similarity
 from cohortlens.operators.aggregates import distinct_names
 from cohortlens.operators.similarity import closest_matches, popular_matches, similar_names_text, similarity_join
 from cohortlens.sources.facts import load_facts
@@ -42,7 +42,7 @@ def test_scorer_matches_difflib_on_random_strings():
 def test_score_is_asymmetric():
     assert similarity("tide", "diet") == 0.25
     assert similarity("diet", "tide") == 0.5
-    assert matching_count("", "abc") == 0
+    assert similarity("", "abc") == 0
 
 
 def test_asymmetric_pair_at_lower_cutoff(spark):

@@ -83,3 +83,21 @@ def test_export_all_reports_every_table(spark, data_dir, out_dir):
     stats = read_current(spark, out_dir, "stats")
     assert stats.columns[-1] == "favorite"
     assert stats.where("favorite").count() == 0
+
+
+def test_shards_return_only_what_was_just_written(spark, out_dir, tmp_path):
+    rows = [("CA", "F", 2000, "Ann", 5), ("CA", "F", 2000, "Bea", 6), ("CA", "F", 2001, "Bea", 7)]
+    for count, folder in ((3, "before"), (1, "after")):
+        facts = spark.createDataFrame(rows[:count], "state string, gender string, year int, name string, count bigint")
+        facts.write.parquet(f"{tmp_path}/{folder}/name_counts.parquet")
+        assert jobs.shard_by_initial(spark, f"{tmp_path}/{folder}", out_dir=out_dir).count() == count
+    assert jobs.initial_shard_lookup(spark, f"{tmp_path}/after", "b", out_dir=out_dir).count() == 0
+
+
+def test_name_lookup_joins_facts_with_the_profile(spark, out_dir, tmp_path):
+    rows = [("CA", "F", 2000, "Ann", 5), ("CA", "F", 2000, "Bea", 6), ("TX", "F", 2001, "Bea", 7), ("TX", "F", 2001, "Bo", 9)]
+    facts = spark.createDataFrame(rows, "state string, gender string, year int, name string, count bigint")
+    facts.write.parquet(f"{tmp_path}/in/name_counts.parquet")
+    got = jobs.name_lookup(spark, f"{tmp_path}/in", out_dir=out_dir).collect()
+    assert sorted(r["count"] for r in got) == [6, 7]
+    assert {(r.name, r.overall_count, r.first_year, r.final_year) for r in got} == {("Bea", 13, 2000, 2001)}

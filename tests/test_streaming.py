@@ -6,11 +6,15 @@ the same input, and re-running a stream with nothing new changes nothing.
 
 from __future__ import annotations
 
+import io
 import os
+import zipfile
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cohortlens.config import FACT_COLUMNS
+from cohortlens.config import ARCHIVES_SCHEMA, FACT_COLUMNS
 from cohortlens.plans import jobs
 from cohortlens.plans.profile import build_profile
 from cohortlens.sinks.publish import read_current
@@ -174,3 +178,61 @@ def test_archive_stream_keeps_a_newest_release_without_valid_lines(spark, tmp_pa
     columns = ["source_id", "published_at", *FACT_COLUMNS]
     assert rows(final, columns) == rows(expected, columns)
     assert [r["name"] for r in final.collect()] == ["Bo"]
+
+
+def text_lines(lines, first_id=0):
+    """Staged lines made up for the tests."""
+    n = len(lines)
+    return pa.table(
+        {
+            "line_id": pa.array(range(first_id, first_id + n), pa.int64()),
+            "path": ["incoming/2024/b1/CA.txt"] * n,
+            "line_no": pa.array(range(first_id + 1, first_id + n + 1), pa.int64()),
+            "line": lines,
+        }
+    )
+
+
+def test_profile_stream_starts_with_malformed_lines_only(spark, tmp_path):
+    folder, out = str(tmp_path / "in" / "state_text_lines.parquet"), str(tmp_path / "out")
+    os.makedirs(folder)
+    write_part(folder, 0, text_lines(["not a fact", ""]))
+    assert streams.stream_name_stats(spark, str(tmp_path / "in"), out_dir=out).count() == 0
+    write_part(folder, 1, text_lines(["CA,F,2000,Ann,5", "CA,F,2001,Ann,6"], 2))
+    for _ in range(2):
+        got = streams.stream_name_stats(spark, str(tmp_path / "in"), out_dir=out).collect()
+        assert [(r.name, r.overall_count) for r in got] == [("Ann", 11)]
+
+
+def release(archive_id, source_id, year, text):
+    """A made-up delivery of one feed."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("CA.txt", text)
+    when = datetime(year, 3, 1)
+    return (archive_id, source_id, f"{archive_id}.zip", when, when, buffer.getvalue())
+
+
+def test_archive_stream_keeps_rejects_of_other_feeds(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    first = [release(1, 10, 2023, "CA,F,2000,Ann,5\nbad\n")]
+    second = [release(2, 20, 2023, "CA,F,2000,Bea,6\n")]
+    third = [release(3, 10, 2024, "CA,F,2000,Ann,7\n")]
+    for rows, rejected, births in ((first, 1, [5]), (second, 1, [5, 6]), (third, 0, [6, 7])):
+        spark.createDataFrame(rows, ARCHIVES_SCHEMA).write.mode("append").parquet(f"{source}/state_archives.parquet")
+        got = streams.stream_archive_ingest(spark, source, out_dir=out)
+        assert sorted(r["count"] for r in got.collect()) == births
+        assert read_current(spark, f"{out}/stream_archives", "quarantine").count() == rejected
+
+
+def test_release_changes_between_releases_of_a_feed(spark, tmp_path):
+    rows = [
+        release(1, 10, 2022, "CA,F,2000,Ann,5\nCA,F,2000,Bea,6\n"),
+        release(2, 10, 2023, "CA,F,2000,Ann,5\nCA,F,2000,Ann,2\nCA,F,2001,Cy,0\n"),
+        release(3, 10, 2023, "CA,F,2000,Ann,99\n"),
+        release(4, 20, 2023, "TX,M,2000,Dan,1\n"),
+    ]
+    spark.createDataFrame(rows, ARCHIVES_SCHEMA).write.parquet(f"{tmp_path}/state_archives.parquet")
+    got = jobs.release_changes(spark, str(tmp_path)).collect()
+    assert sorted((r.name, r.old_count, r.new_count, r.change) for r in got if r.name != "Cy") == [("Ann", 5, 7, 2), ("Bea", 6, None, -6)]
+    assert [(r.old_count, r.new_count, r.change) for r in got if r.name == "Cy"] == [(None, 0, 0)]
