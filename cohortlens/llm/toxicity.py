@@ -33,8 +33,9 @@ ORDINARY_BYTES, TOXIC_BYTES = 8192, 1024
 # Savings beyond these bounds count as the bound.
 LEAST_SAVING, MOST_SAVING = -4, 8
 # Pieces of words that tell toxic text: lengths, number, and standard errors
-# between their shares of toxic and of ordinary documents.
-PIECE_BYTES, MOST_PIECES, LEAST_ERRORS = (4, 6), 700, 5.0
+# between their shares of toxic and of ordinary documents: at least so many, and
+# so many for the square root of the number of toxic documents.
+PIECE_BYTES, MOST_PIECES, LEAST_ERRORS, LEAST_EFFECT = (4, 6), 700, 5.0, 0.26
 TOXIC_FROM = 0.7
 
 _WINDOWS = re.compile(rb"[\s\S]{1,%d}(?:\s|\Z)|\S{%d}" % (WINDOW_BYTES, WINDOW_BYTES))
@@ -119,7 +120,7 @@ def _peculiar(toxic: list[str], ordinary: list[str]) -> list[bytes]:
         return (a / n - b / m) / (share * (1 - share) * (1 / n + 1 / m)) ** 0.5
 
     ranked = sorted(((errors(p), p) for p, a in seen[0].items() if a * m >= 3 * seen[1][p] * n), reverse=True)
-    telling = {piece for e, piece in ranked[:MOST_PIECES] if e >= LEAST_ERRORS}
+    telling = {piece for e, piece in ranked[:MOST_PIECES] if e >= max(LEAST_ERRORS, LEAST_EFFECT * n**0.5)}
     found = []
     for text in toxic:
         for word in _words(text):
