@@ -15,7 +15,7 @@ text: positions are enumerated in place, the seeds of one block are broadcast
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm.text import ascii_lower, read_corpus
 from cohortlens.session import materialize
 
-# 1: the word must agree, 0: it is ignored.
-MASKS = ("110110110101", "101101110011", "111010011011")
-SPAN = 12
+# 1: the word must agree, 0: it is ignored.  However the words that LEAST_EQUAL
+# lets differ are spread over an item of 12 to 20 words, one mask avoids them all.
+MASKS = ("1110111", "11010001011", "101101011")
+SPAN = min(map(len, MASKS))
 # Words that are compared around a hit, and the share that must be equal.
 OVERLAP_WORDS = 20
 LEAST_EQUAL = 0.8
@@ -47,37 +48,47 @@ def _hashed(text: Column) -> Column:
     return F.transform(plain_words(text), lambda word: F.xxhash64(word))
 
 
-def _stretches(rows: DataFrame, *kept: str) -> DataFrame:
+def _stretches(rows: DataFrame, *kept: str, shortest: int) -> DataFrame:
     """Cut ``hashes`` into stretches of ``STRETCH`` places, each with the words around them.
 
+    A place has at least ``shortest`` words from it to the end of the text.
+
     A stretch is small, so the places exploded from it stay small rows however
     long the text is.  ``around`` starts ``LEAD`` words before place ``first``
     and is null outside the text.
     """
-    starts = F.explode(F.sequence(F.lit(0), F.size("hashes") - SPAN, F.lit(STRETCH))).alias("first")
+    starts = F.explode(F.sequence(F.lit(0), F.size("hashes") - shortest, F.lit(STRETCH))).alias("first")
     begin = F.col("first") - LEAD
     around = F.transform(
         F.sequence(F.lit(0), F.lit(LEAD + STRETCH + OVERLAP_WORDS - 1)), lambda j: F.get("hashes", begin + j)
     )
-    cut = rows.where(F.size("hashes") >= SPAN).select(*kept, F.size("hashes").alias("n"), "hashes", starts)
+    cut = rows.where(F.size("hashes") >= shortest).select(*kept, F.size("hashes").alias("n"), "hashes", starts)
     return cut.select(*kept, "n", "first", around.alias("around"))
 
 
-def _seeds(rows: DataFrame, *kept: str, sieve: Callable[[Column], Column] | None = None) -> DataFrame:
+def _seeds(
+    rows: DataFrame, *kept: str, masks: Sequence[str] = MASKS, sieve: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """One row ``(seed, at, n, first, around, *kept)`` for each mask and place of rows with ``hashes``.
 
+    A mask that sticks out of the text gives no seed.
     ``sieve`` says which seeds are wanted at all.
     """
-    last = F.least(F.lit(STRETCH - 1), F.col("n") - SPAN - F.col("first"))
-    placed = _stretches(rows, *kept).select("*", F.explode(F.sequence(F.lit(0), last)).alias("step"))
+    shortest = min(map(len, masks))
+    last = F.least(F.lit(STRETCH - 1), F.col("n") - shortest - F.col("first"))
+    placed = _stretches(rows, *kept, shortest=shortest).select("*", F.explode(F.sequence(F.lit(0), last)).alias("step"))
+    at = F.col("first") + F.col("step")
     seeds = [
-        F.xxhash64(F.lit(i), *[F.get("around", F.col("step") + LEAD + j) for j, used in enumerate(mask) if used == "1"])
-        for i, mask in enumerate(MASKS)
+        F.when(
+            at + len(mask) <= F.col("n"),
+            F.xxhash64(F.lit(mask), *[F.get("around", F.col("step") + LEAD + j) for j, used in enumerate(mask) if used == "1"]),
+        )
+        for mask in masks
     ]
     if sieve:
         placed = placed.where(reduce(Column.__or__, map(sieve, seeds)))
-    columns = [*kept, "n", "first", "around", (F.col("first") + F.col("step")).alias("at")]
-    return placed.select(*columns, F.explode(F.array(*seeds)).alias("seed"))
+    columns = [*kept, "n", "first", "around", at.alias("at")]
+    return placed.select(*columns, F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
 def _sieve(seeds: DataFrame, count: int) -> Callable[[Column], Column]:

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from cohortlens.llm import language, toxicity
-from cohortlens.llm.decontamination import find_passages
+from cohortlens.llm.decontamination import LEAST_EQUAL, MASKS, find_passages
 from cohortlens.llm.licenses import document_licenses
 from cohortlens.llm.mixing import mix_to_targets
 from cohortlens.llm.neighbours import nearest
@@ -102,6 +103,25 @@ def test_passages_with_substituted_words_are_found(spark):
     assert got[5].last_word == 5039
 
 
+@pytest.mark.parametrize("n", range(12, 21))
+def test_a_mask_avoids_every_accepted_substitution(n):
+    most = max(k for k in range(n) if (n - k) / n >= LEAST_EQUAL)
+    placed = [{at + j for j, used in enumerate(m) if used == "1"} for m in MASKS for at in range(n - len(m) + 1)]
+    missed = [changed for changed in combinations(range(n), most) if not any(p.isdisjoint(changed) for p in placed)]
+    assert not missed
+
+
+def test_short_items_with_substituted_words_are_found(spark):
+    item = [f"q{i}" for i in range(15)]
+    changes = list(combinations(range(15), 3))
+    texts = [" ".join(["before", *("other" if i in c else w for i, w in enumerate(item)), "after"]) for c in changes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = find_passages(docs, items).collect()
+    assert len(got) == len(changes)
+    assert {(r.first_word, r.last_word, r.equal_share) for r in got} == {(1, 15, 0.8)}
+
+
 def test_license_labels(spark, tmp_path):
     texts = [
         "Under the MIT License. GNU General Public License, mit\nlicense",
