@@ -106,14 +106,18 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item: the words of the document that the verified
     overlaps span (counted from 0) and the greatest share of equal words in
-    one overlap.  Null texts and items of fewer than ``SPAN`` words match
-    nothing.  Repeated rows are reported once.
+    one overlap.  Items of fewer than ``SPAN`` words match where all their words
+    follow one another.  Texts that are null or have no words match nothing.
+    Repeated rows are reported once.
     """
     items = benchmark.where("text is not null").select("item_id", _hashed(F.col("text")).alias("hashes")).distinct()
     lead = F.col("at") - F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP_WORDS - SPAN) // 2, F.col("n") - OVERLAP_WORDS))
     begin = F.col("at") - F.col("first") + LEAD - F.col("lead")
+    short = items.where(F.size("hashes").between(1, SPAN - 1)).select(F.size("hashes")).distinct()
+    whole = {n: "1" * n for n in sorted(r[0] for r in short.collect())}
+    by_length = [_seeds(items.where(F.size("hashes") == n), "item_id", masks=[mask]) for n, mask in whole.items()]
     seeds = (
-        _seeds(items, "item_id")
+        reduce(DataFrame.union, by_length, _seeds(items.where(F.size("hashes") >= SPAN), "item_id"))
         .withColumn("lead", lead)
         .select("seed", "item_id", "lead", F.slice("around", begin + 1, F.least(F.lit(OVERLAP_WORDS), F.col("n"))).alias("passage"))
         .distinct()
@@ -131,7 +135,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(blocks)) == block)
         found.append(
-            _seeds(texts, "doc_id", sieve=_sieve(part, count // blocks))
+            _seeds(texts, "doc_id", masks=[*MASKS, *whole.values()], sieve=_sieve(part, count // blocks))
             .join(F.broadcast(part), "seed")
             .select(
                 "doc_id",

@@ -122,6 +122,15 @@ def test_short_items_with_substituted_words_are_found(spark):
     assert {(r.first_word, r.last_word, r.equal_share) for r in got} == {(1, 15, 0.8)}
 
 
+def test_items_of_few_words_are_found_where_they_stand_whole(spark):
+    texts = ["say who wrote it then", "who wrote them", "Who wrote it?", "it", "then a b c d e f g", "a b c d e f", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    questions = ["Who wrote it?", "a b c d e f g", "then", "?!"]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.last_word, r.equal_share) for r in find_passages(docs, items).collect()}
+    assert got == {(0, 0, 1, 3, 1.0), (2, 0, 0, 2, 1.0), (4, 1, 1, 7, 1.0), (0, 2, 4, 4, 1.0), (4, 2, 0, 0, 1.0)}
+
+
 def test_license_labels(spark, tmp_path):
     texts = [
         "Under the MIT License. GNU General Public License, mit\nlicense",
