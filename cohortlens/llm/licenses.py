@@ -1,12 +1,14 @@
 """License notices in documents, by an exact set-similarity join.
 
-A text block (a line) carries a license if it contains at least ``LEAST_SHARE``
-of the distinct words of one of the license's notices.  The join that finds all
-such blocks looks at few words: with words ordered from rare to frequent in the
-corpus, a block that reaches the share must contain one of the first words of
-the notice (the prefix).  The number of notice words in the block, and how many
-of them can still follow the shared one, rule out most of the rest before the
-share itself is computed.
+A text block carries a license if it contains at least ``LEAST_SHARE`` of the
+distinct words of one of the license's notices.  Blocks are the lines and, as a
+notice may be wrapped, stretches of about the notice's length across lines.  The
+join that finds all such blocks looks at few words: with words ordered from rare
+to frequent in the corpus, a block that reaches the share must contain one of
+the first words of the notice (the prefix).  In a line, the number of notice
+words and how many of them can still follow the shared one rule out most of the
+rest before the share itself is computed; a stretch is only cut out around a
+prefix word.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.decontamination import plain_words
+from cohortlens.llm.decontamination import SEPARATORS, plain_words
 from cohortlens.llm.text import ascii_lower, read_corpus
 
 # Phrases whose words must stand next to each other, and their labels.
@@ -34,6 +36,9 @@ NOTICES = [
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ]
 LEAST_SHARE = 0.9
+# Words on either side of a prefix word that are searched, as a multiple of the
+# notice's length: more than 1, as comment marks such as "rem" are words too.
+REACH = 1.25
 
 
 def rarest_first(documents: DataFrame, vocabulary: list[str]) -> list[str]:
@@ -44,35 +49,57 @@ def rarest_first(documents: DataFrame, vocabulary: list[str]) -> list[str]:
 
 
 def notice_blocks(documents: DataFrame, notices: list[tuple[str, str]], least_share: float = LEAST_SHARE) -> DataFrame:
-    """Lines that reach ``least_share`` of a notice, as ``(doc_id, line, label, share)``.
+    """Notices of which a line or a stretch of words has ``least_share``, as ``(doc_id, label, share)``.
 
-    Every line of every text is considered.  A null text has no line.
+    Every line and every stretch of every text is considered.  A null text has none.
     """
     order = rarest_first(documents, sorted({w for _, text in notices for w in text.split()}))
     index = []
-    for number, (label, text) in enumerate(notices):
+    for label, text in notices:
         words = sorted(set(text.split()), key=order.index)
-        need = math.ceil(least_share * len(words) - 1e-9)
-        index += [(w, at, number, label, words, need) for at, w in enumerate(words[: len(words) - need + 1])]
-    prefixes = documents.sparkSession.createDataFrame(
-        index, "word string, at int, notice int, label string, words array<string>, need int"
+        need, reach = math.ceil(least_share * len(words) - 1e-9), math.ceil(REACH * len(text.split()))
+        index += [(w, at, label, words, need, reach) for at, w in enumerate(words[: len(words) - need + 1])]
+    prefixes = F.broadcast(
+        documents.sparkSession.createDataFrame(
+            index, "word string, at int, label string, words array<string>, need int, reach int"
+        )
     )
-    # A line without any prefix word cannot match: most lines end here.
-    any_prefix = "|".join(sorted({entry[0] for entry in index}))
-    lines = documents.where(ascii_lower(F.col("text")).rlike(any_prefix)).select(
-        "doc_id", F.posexplode(F.split(ascii_lower(F.col("text")), "\n")).alias("line", "block")
-    )
-    known = F.array_intersect(F.array(*map(F.lit, order)), plain_words(F.col("block")))
-    blocks = lines.where(F.col("block").rlike(any_prefix)).select("doc_id", "line", known.alias("known"))
+    # A text or line without any prefix word cannot match: most end here.
+    first_words = sorted({entry[0] for entry in index})
+    edge = SEPARATORS.removesuffix("+")
+    any_prefix = f"(?:^|{edge})(?:{'|'.join(first_words)})(?:{edge}|$)"
+    texts = documents.select("doc_id", ascii_lower(F.col("text")).alias("lowered")).where(F.col("lowered").rlike(any_prefix))
+
+    lines = texts.select("doc_id", F.explode(F.split("lowered", "\n")).alias("line")).where(F.col("line").rlike(any_prefix))
+    known = F.array_intersect(F.array(*map(F.lit, order)), plain_words(F.col("line")))
     reachable = F.least(F.size("words") - F.col("at"), F.size("known") - F.col("place"))
-    share = F.size(F.array_intersect("words", "known")) / F.size("words")
-    return (
-        blocks.select("doc_id", "line", "known", F.posexplode("known").alias("place", "word"))
-        .join(F.broadcast(prefixes), "word")
+    in_lines = (
+        lines.select("doc_id", known.alias("known"))
+        .select("doc_id", "known", F.posexplode("known").alias("place", "word"))
+        .join(prefixes, "word")
         .where((F.size("known") >= F.col("need")) & (reachable >= F.col("need")))
-        .select("doc_id", "line", "label", share.alias("share"))
-        .where(F.col("share") >= least_share)
-        .distinct()
+        .select("doc_id", "label", "words", F.col("known").alias("block"))
+    )
+
+    farthest = max((entry[-1] for entry in index), default=0)
+
+    def around(at: Column) -> Column:
+        """The prefix word at place ``at``, and the words near it from ``place`` words before."""
+        before = F.least(at, F.lit(farthest))
+        near = F.slice("all_words", at - before + 1, before + farthest + 1)
+        return F.struct(F.get("all_words", at).alias("word"), before.alias("place"), near.alias("near"))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("all_words")), lambda at: F.get("all_words", at).isin(first_words))
+    start = F.greatest(F.lit(0), F.col("place") - F.col("reach"))
+    across_lines = (
+        texts.select("doc_id", plain_words(F.col("lowered")).alias("all_words"))
+        .select("doc_id", F.inline(F.transform(places, around)))
+        .join(prefixes, "word")
+        .select("doc_id", "label", "words", F.slice("near", start + 1, F.col("place") - start + F.col("reach") + 1).alias("block"))
+    )
+    share = F.size(F.array_intersect("words", "block")) / F.size("words")
+    return (
+        in_lines.union(across_lines).select("doc_id", "label", share.alias("share")).where(F.col("share") >= least_share).distinct()
     )
 
 
@@ -92,8 +119,8 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """License labels of every document, from phrases and from notices.
 
-    ``score`` is the greatest share of a notice that one line contains, 1 if a
-    phrase stands in the text, and 0 without any label.
+    ``score`` is the greatest share of a notice that one line or stretch of words
+    contains, 1 if a phrase stands in the text, and 0 without any label.
     """
     documents = read_corpus(spark, source_dir).select("doc_id", "text")
     lowered = ascii_lower(F.coalesce("text", F.lit("")))

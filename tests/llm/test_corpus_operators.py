@@ -6,6 +6,7 @@ All texts, words and vectors here are made up for the tests.
 from __future__ import annotations
 
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -14,7 +15,7 @@ import pytest
 
 from cohortlens.llm import language, toxicity
 from cohortlens.llm.decontamination import LEAST_EQUAL, MASKS, find_passages
-from cohortlens.llm.licenses import document_licenses
+from cohortlens.llm.licenses import NOTICES, document_licenses, notice_blocks
 from cohortlens.llm.mixing import mix_to_targets
 from cohortlens.llm.neighbours import nearest
 from cohortlens.llm.sharding import shuffle_into_shards
@@ -146,6 +147,21 @@ def test_license_labels(spark, tmp_path):
     assert got[3].labels == ""
 
 
+def test_wrapped_license_notices(spark):
+    marks, rows, wanted = ["", "# ", " * ", "// ", "rem "], [], set()
+    for label, notice in NOTICES:
+        for mark in marks:
+            for width in (30, 80):
+                lines = textwrap.wrap("Copyright of the authors, all years. " + notice.capitalize() + ". More text.", width - len(mark))
+                wanted.add((len(rows), label))
+                rows.append((len(rows), "int x;\n\n" + "\n".join(mark + line for line in lines) + "\n\nint y;"))
+    apart = "\n".join(f"{word} {'other ' * 9}" for word in NOTICES[1][1].split())
+    beside = " ".join(f"{word} other other" for word in NOTICES[1][1].split())
+    docs = spark.createDataFrame([*rows, (1000, apart), (1001, beside), (1002, None), (1003, "")], "doc_id long, text string")
+    got = {(r.doc_id, r.label) for r in notice_blocks(docs, NOTICES).collect()}
+    assert got == wanted | {(1001, "bsd")}
+
+
 def test_toxic_words_are_learned():
     rng = random.Random(5)
     texts, labels = [], []
