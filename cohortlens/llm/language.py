@@ -26,9 +26,10 @@ UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 
-# Bounds of the model: labelled documents that are counted (on average), words
-# and n-grams that are kept, the most frequent first.
-SAMPLE_DOCUMENTS = 20_000
+# Bounds of the model: labelled documents of each language that are counted (on
+# average), words and n-grams that are kept.  Those most frequent in any one
+# language come first, so that a rare language has its share of them.
+SAMPLE_DOCUMENTS = 10_000
 MODEL_WORDS = 100_000
 MODEL_GRAMS = 200_000
 # Unseen words whose scores a task remembers at a time.
@@ -55,12 +56,14 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
     """Count a model from rows with ``doc_id``, ``text`` and ``lang``.
 
     Rows without a text or a language are left out.  About
-    ``sample_documents`` of the others are counted, chosen by a hash of
-    ``doc_id``.  Without any row the model knows no language.
+    ``sample_documents`` of each language are counted, chosen by a hash of
+    ``doc_id``, and all of a language that has no more.  Without any row the
+    model knows no language.
     """
     usable = labelled.where("text is not null and lang is not null")
-    share = min(1.0, sample_documents / max(1, usable.count()))
-    sample = usable.where(unit_interval(F.xxhash64("doc_id")) < share).select("lang", "text")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    chosen = unit_interval(F.xxhash64("doc_id")) * F.col("size") < sample_documents
+    sample = usable.join(F.broadcast(sizes), "lang").where(chosen).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,23 +85,25 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
     schema = "lang string, word string, n long"
     words = sample.mapInPandas(count, schema).groupBy("lang", "word").agg(F.sum("n").alias("n")).persist()
     try:
-        languages = sorted(r[0] for r in words.select("lang").distinct().collect())
+        sizes = dict(sorted(words.groupBy("lang").agg(F.sum("n")).collect()))
         pieces = words.mapInPandas(grams, schema)
-        return LanguageModel(
-            languages, *_frequent(words, languages, MODEL_WORDS, 2), *_frequent(pieces, languages, MODEL_GRAMS, 1)
-        )
+        return LanguageModel(list(sizes), *_frequent(words, sizes, MODEL_WORDS, 2), *_frequent(pieces, sizes, MODEL_GRAMS, 1))
     finally:
         words.unpersist()
 
 
-def _frequent(counts: DataFrame, languages: list[str], most: int, least_count: int) -> tuple[list[str], np.ndarray]:
-    """The ``most`` frequent entries and their smoothed log frequencies by language."""
-    if not languages:
+def _frequent(counts: DataFrame, sizes: dict[str, int], most: int, least_count: int) -> tuple[list[str], np.ndarray]:
+    """The ``most`` entries that are most frequent in a language, and their smoothed log frequencies by language.
+
+    ``sizes`` has the number of words counted in each language.
+    """
+    if not sizes:
         return [], np.zeros((0, 0), np.float32)
-    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(sizes)]
+    greatest = F.array_max(F.array(*[F.col(f"n{i}") / size for i, size in enumerate(sizes.values())]))
     table = counts.groupBy("word").agg(F.sum("n").alias("n"), *by_language).where(F.col("n") >= least_count)
-    top = table.orderBy(F.desc("n"), "word").limit(most).toPandas()
-    n = top[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64)
+    top = table.orderBy(greatest.desc(), "word").limit(most).toPandas()
+    n = top[[f"n{i}" for i in range(len(sizes))]].to_numpy(np.float64)
     return top["word"].tolist(), np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * max(1, len(n)))).astype(np.float32)
 
 

@@ -90,6 +90,24 @@ def test_language_of_unseen_texts(spark):
     assert got[98].lang == got[99].lang == "und"
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "MODEL_WORDS", 60)
+    monkeypatch.setattr(language, "MODEL_GRAMS", 200)
+    rng = random.Random(8)
+    parts = {"common": ["ka", "lo", "mi", "da"], "rare": ["schre", "pfu", "ung", "lich"]}
+    rows = [
+        (i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(30)), lang)
+        for i, lang in enumerate(["common"] * 4000 + ["rare"] * 20)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.where("doc_id % 2 = 0"), sample_documents=40)
+    assert model.languages == ["common", "rare"]
+    assert sum(any(part in word for part in parts["rare"]) for word in model.words) >= 20
+    unseen = docs.where("doc_id % 2 = 1 and doc_id > 3900")
+    got = unseen.select("lang", language.language_of(spark, model)["lang"].alias("found")).collect()
+    assert all(r.found == r.lang for r in got)
+
+
 def test_passages_with_substituted_words_are_found(spark):
     rng = random.Random(4)
     item = [f"q{i}" for i in range(40)]
