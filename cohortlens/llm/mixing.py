@@ -9,7 +9,8 @@ words are used up.  Unlike independent draws this fixes the size of the sample,
 so a source misses its target by half a document at most.
 
 The running total that ends the sample would need a source in one task.  The
-quotients are therefore cut into narrow bands; totals per band are summed first
+quotients are therefore cut into narrow bands, by the random number behind them,
+as it orders a source's documents in the same way; totals per band are summed first
 and only rows of the same band are ordered, so a source that holds most of the
 corpus is spread over as many tasks as there are bands.
 """
@@ -54,8 +55,9 @@ def source_targets(sizes: DataFrame, ceiling: float = MAX_COPIES) -> DataFrame:
 def pareto_copies(rows: DataFrame, stratum: str, key: str, size: str, expected: str, seed: int = 29) -> DataFrame:
     """Add ``copies``: how often each row is taken so that strata meet their expected size.
 
-    ``expected`` is the wanted number of copies of the row (a double, not
-    null), ``size`` its size (a long) and ``stratum`` a non-null group.  Every
+    ``expected`` is the wanted number of copies of the row (a double, not null,
+    the same for all rows of a stratum), ``size`` its size (a long) and
+    ``stratum`` a non-null group.  Every
     row gets the whole part of ``expected``; one more copy goes to the rows
     that come first by random odds over inclusion odds, until the stratum's
     expected size is reached.  Equal keys are ordered by size.
@@ -68,7 +70,7 @@ def pareto_copies(rows: DataFrame, stratum: str, key: str, size: str, expected:
     place = F.when(chance > 0, quotient / (1 + quotient)).otherwise(F.lit(1.0))
     ranked = rows.withColumns(
         {"whole_": whole, "chance_": chance, "place_": place}
-    ).withColumn("band_", F.least(F.floor(F.col("place_") * bands), F.lit(bands - 1)).cast("int"))
+    ).withColumn("band_", F.least(F.floor(u * bands), F.lit(bands - 1)).cast("int"))
 
     candidate = F.when(F.col("chance_") > 0, F.col(size)).otherwise(0)
     totals = ranked.groupBy(stratum, "band_").agg(

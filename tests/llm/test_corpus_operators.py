@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import language, toxicity
 from cohortlens.llm.decontamination import LEAST_EQUAL, MASKS, find_passages
@@ -57,6 +58,18 @@ def test_mix_reaches_targets(spark):
         assert mine[0].target <= 3 * mine[0].source_size and max(r.copies for r in mine) <= 3
 
 
+def test_a_source_taken_whole_is_spread_over_tasks(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "'only' as source", "id % 7 as size")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join small partitions again
+    try:
+        got = mix_to_targets(docs).select("copies", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(got) == 4000 and {r.copies for r in got} == {1}
+    assert max(Counter(r.task for r in got).values()) < 2500
+
+
 def test_simhash_groups_equal_search_over_all_pairs(spark):
     rng = random.Random(2)
     base = [prose(rng, 120) for _ in range(6)]
