@@ -26,6 +26,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cohortlens.llm.components import smallest_reachable
 from cohortlens.llm.text import read_corpus
@@ -63,14 +64,15 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
 
 
 def with_fingerprints(rows: DataFrame, words_per_shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``rows`` of ``(doc_id, text)`` as ``(doc_id, print)``, the fingerprint as a signed long."""
+    """``rows`` with their fingerprint ``print``, a signed long, in place of ``text``."""
+    rows = rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, words_per_shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "print": prints.view(np.int64)})
+            yield batch.drop(columns="text").assign(print=prints.view(np.int64))
 
-    return rows.select(F.col("doc_id").cast("long"), "text").mapInPandas(vote, "doc_id long, print long")
+    return rows.mapInPandas(vote, StructType([*rows.drop("text").schema, StructField("print", LongType())]))
 
 
 def close_pairs(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,20 +206,21 @@ def _signed(value: int) -> int:
 
 
 def near_duplicates(rows: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, print, component_id)`` for rows with ``doc_id`` and ``text``.
+    """``(doc_id, print, group, component_id)`` for rows with ``doc_id`` and ``text``.
 
-    ``component_id`` is the smallest ``doc_id`` that can be reached over links
-    of at most ``max_bits`` differing bits.  Documents without words share the
-    fingerprint 0 and are linked like any others.  Repeated rows stay.  Rows
-    whose ``doc_id`` is null join the component of their fingerprint, which is
-    null if it has no id at all.
+    ``group`` is the smallest fingerprint that can be reached over links of at
+    most ``max_bits`` differing bits, and ``component_id`` the smallest
+    ``doc_id`` in the group, null if it has no id at all.  Documents without
+    words share the fingerprint 0 and are linked like any others.  Repeated rows
+    and other columns stay.
     """
     prints = materialize(with_fingerprints(rows, words_per_shingle))
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
-    links = near_links(distinct.where("node is not null"), max_bits)
-    groups = smallest_reachable(links)
-    classes = distinct.join(groups, "node", "left").select("print", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(classes, "print").select("doc_id", "print", "component_id")
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("least_id"))
+    links = near_links(distinct.select(F.col("print").alias("node"), "print"), max_bits)
+    groups = smallest_reachable(links).select(F.col("node").alias("print"), F.col("component_id").alias("group"))
+    classes = materialize(distinct.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print")))
+    ids = classes.groupBy("group").agg(F.min("least_id").alias("component_id"))
+    return prints.join(classes.join(ids, "group").drop("least_id"), "print").select(*prints.columns, "group", "component_id")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

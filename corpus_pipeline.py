@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import find_passages
@@ -21,6 +21,11 @@ from cohortlens.llm.text import read_corpus
 from cohortlens.session import checkpoint_dir, materialize
 
 
+def document_key() -> Column:
+    """Id and text hash, which also tell documents apart that have no id or share one."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: texts that are null or have no letters."""
     model = train(docs.where(~held_out()).select("doc_id", "text", "lang"))
@@ -33,24 +38,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Documents need an id here; those without one are dropped.
+    Documents without an id come last in their group.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    groups = near_duplicates(docs.select("doc_id", F.xxhash64("text").alias("mark"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("first")
+    kept = groups.groupBy("group").agg(first)
+    keys = kept.select(F.struct("first.doc_id", "first.mark").alias("_key"))
+    return docs.withColumn("_key", document_key()).join(keys, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    found = find_passages(docs.select("doc_id", "text"), read_corpus(spark, source_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = find_passages(docs.select(document_key().alias("doc_id"), "text"), read_corpus(spark, source_dir, "benchmark"))
+    keys = found.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", document_key()).join(keys, "_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat and leave out documents so that every source reaches its target in words."""
-    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    taken = mix_to_targets(sizes).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    repeated = docs.join(taken, "doc_id").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    sizes = materialize(docs.select(document_key().alias("doc_id"), "source", word_count(F.col("text")).alias("size")))
+    taken = mix_to_targets(sizes).where("copies > 0").select(F.col("doc_id").alias("_key"), F.col("copies").alias("_copies"))
+    keyed = docs.withColumn("_key", document_key())
+    repeated = keyed.join(taken, "_key").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     return repeated.select(docs.columns)
 
 

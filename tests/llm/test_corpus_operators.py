@@ -22,6 +22,7 @@ from cohortlens.llm.neighbours import nearest
 from cohortlens.llm.sharding import shuffle_into_shards
 from cohortlens.llm.simhash import fingerprint, near_duplicates
 from cohortlens.llm.tokens import TrieCounter, token_count
+from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_group, mix_sources
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "sun", "pra") for b in ("do", "vel", "rin", "sha", "gomp", "x")]
 
@@ -89,6 +90,18 @@ def test_simhash_groups_equal_search_over_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(smallest))
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, tmp_path):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 120) for _ in range(5))
+    leaked = " ".join(f"q{i}" for i in range(30))
+    rows = [(1, a), (1, b), (None, c), (None, c), (None, d), (None, a), (2, e), (3, e), (None, leaked), (1, leaked + " end")]
+    docs = spark.createDataFrame([(*row, "only") for row in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (keep_one_of_each_group, drop_benchmark_passages, mix_sources):
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([(1, a), (1, b), (None, c), (None, d), (2, e)])
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(3)
     parts = {"one": ["ka", "lo", "mi", "da"], "two": ["schre", "pfu", "ung", "lich"]}
