@@ -36,8 +36,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Contractions, then letters, digits or other signs with at most one blank before them, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words and arcs that a task remembers, and characters or tokens it turns into arrays at a time.
-REMEMBERED = 600_000
-SLICE = 4_000_000
+REMEMBERED_WORDS = 400_000
+REMEMBERED_ARCS = 200_000
+SLICE = 400_000
 ALWAYS = 1 << 40
 
 
@@ -127,7 +128,7 @@ class TokenAutomaton:
         """Whether the finished automaton has an arc for ``token`` at this state."""
         known = self.arcs.get((state, token))
         if known is None:
-            if len(self.arcs) > REMEMBERED:
+            if len(self.arcs) > REMEMBERED_ARCS:
                 self.arcs.clear()
             known = self.arcs[state, token] = self._has(state, token, ALWAYS)
         return known
@@ -229,7 +230,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts, one after the other, and their number in each text."""
-        if len(self.words) > REMEMBERED:
+        if len(self.words) > REMEMBERED_WORDS:
             self.words.reset()
         numbers = [np.array(self.word_numbers(text or ""), np.int64) for text in texts]
         flat, ends = np.array(self.words.flat, np.int32), np.array(self.words.ends, np.int64)
@@ -283,12 +284,11 @@ def decoded_text(spark: SparkSession, tables: dict, ids: str = "ids") -> Column:
         flat, sizes = np.frombuffer(b"".join(rows), np.uint8), np.array([*map(len, rows)], np.int64)
         starts = np.cumsum(sizes) - sizes
         for batch in batches:
+            texts = []
             counts = np.array(batch.value_lengths().fill_null(0), np.int64)
-            tokens = np.array(batch.flatten().fill_null(-1), np.int64)
-            tokens[(tokens < 0) | (tokens >= len(rows))] = len(rows) - 1
-            ends, texts = np.cumsum(counts), []
             for part in _slices(counts.tolist()):
-                mine = tokens[ends[part.start] - counts[part.start] : ends[part.stop - 1]] if part.stop > part.start else tokens[:0]
+                mine = np.array(batch[part].flatten().fill_null(-1), np.int64)
+                mine[(mine < 0) | (mine >= len(rows))] = len(rows) - 1
                 spelled = flat[ragged(starts[mine], sizes[mine])].tobytes()
                 reached = np.concatenate([[0], np.cumsum(sizes[mine])])
                 cuts = reached[np.concatenate([[0], np.cumsum(counts[part])])].tolist()

@@ -40,8 +40,8 @@ PIECE_END = b"\xff"
 SIGNS = bytes(0xFF if chr(i) in ".,;:!?\n\v\f\r" else i for i in range(256)).lower()
 
 # Distinct words that a task holds, and words it cuts into suffixes at a time.
-HELD_WORDS = 500_000
-SLICE_WORDS = 2_000_000
+HELD_WORDS = 300_000
+SLICE_WORDS = 500_000
 GROUP_SUFFIXES = 2_000_000
 SIEVE_BITS = 24
 FIRST_WORD_BITS = 16
@@ -191,7 +191,7 @@ def suffixes(docs: DataFrame, sieve: np.ndarray, first: np.ndarray, parts: np.nd
                 if size > SLICE_WORDS:
                     yield table(words, texts)
                     texts, size = [], 0
-                    if len(words.words) > HELD_WORDS:
+                    if sum(map(len, words.by_language.values())) > HELD_WORDS:
                         words.clear()
         if texts:
             yield table(words, texts)
