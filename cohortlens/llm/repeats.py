@@ -28,9 +28,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shipping import ship_by_value
 from cohortlens.llm.text import read_corpus
 from cohortlens.session import materialize
 
+ship_by_value(__name__)
+
 LENGTH = 400
 # Bytes of a text that are hashed at a time, pieces that are sorted together
 # (unless one anchor has more), and the most pieces of one anchor.
@@ -159,8 +162,12 @@ def _text_id(text: str) -> Column:
 def repeated_spans(texts: DataFrame, length: int = LENGTH, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Bytes of distinct texts that lie in a window found elsewhere, as ``(text_id, data, spans)``.
 
-    ``texts`` has ``(text_id, data)`` with each text once.  ``spans`` are
-    ``(low, high)`` in any order and may overlap; texts without any are left out.
+    ``texts`` has ``(text_id, data)``, where copies of a text count as one.
+    ``spans`` are ``(low, high)`` in any order and may overlap; texts without
+    any are left out.
+
+    Only places are stored on the way.  Whole texts are dealt out once, by
+    ``text_id``: the same shuffle serves to cut the pieces and to return the data.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,19 +176,19 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_rows: int = GRO
                 for key, start, lead, size in anchors(data, length):
                     yield pd.DataFrame({"text_id": text_id, "key": key, "start": start, "lead": lead, "size": size})
 
-    found = materialize(
-        texts.where(F.octet_length("data") >= length).mapInPandas(_joined(cut), "text_id binary, key long, start int, lead int, size int")
-    )
+    long_texts = texts.where(F.octet_length("data") >= length)
+    found = long_texts.mapInPandas(_joined(cut), "text_id binary, key long, start int, lead int, size int").distinct()
     keys = found.groupBy("key").count().where("count > 1")
-    wanted = found.join(keys, "key").select("text_id", F.struct("key", "start", "lead", "size", (F.col("count") > group_rows).alias("hot")).alias("p"))
-    held = materialize(texts.join(wanted.groupBy("text_id").agg(F.collect_list("p").alias("pieces")), "text_id"))
-    pieces = held.select("text_id", "data", F.explode("pieces").alias("p")).select(
+    piece = F.struct("key", "start", "lead", "size", (F.col("count") > group_rows).alias("hot"))
+    wanted = materialize(found.join(keys, "key").groupBy("text_id").agg(F.collect_list(piece).alias("pieces")))
+    held = long_texts.dropDuplicates(["text_id"])
+    pieces = held.join(wanted, "text_id").select("text_id", "data", F.explode("pieces").alias("p")).select(
         "text_id", "p.*", F.substring("data", F.col("p.start") + 1, F.col("p.size")).alias("piece")
     )
     met = pieces.where("not hot").select("key", "text_id", "start", "lead", "piece").repartition("key").sortWithinPartitions("key")
     spans = met.mapInPandas(_sort_groups(length), "text_id binary, low int, high int")
     spans = spans.union(_counted_windows(pieces.where("hot"), length))
-    return held.select("text_id", "data").join(spans.groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "text_id")
+    return held.join(spans.groupBy("text_id").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "text_id")
 
 
 def _joined(cut):
@@ -220,7 +227,6 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, group_rows: int =
     data = F.coalesce("text", F.lit("")).cast("binary")
     documents = documents.select("doc_id", data.alias("data")).withColumn("text_id", _text_id("data"))
     copies = documents.groupBy("text_id").count()
-    texts = documents.where(F.octet_length("data") >= length).select("text_id", "data").dropDuplicates(["text_id"])
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -236,7 +242,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, group_rows: int =
                 rows.append((text_id, removed, runs, kept.hexdigest()))
             yield pd.DataFrame(rows, columns=["text_id", "removed", "runs", "sha"])
 
-    changed = repeated_spans(texts, length, group_rows).mapInPandas(keep, "text_id binary, removed long, runs long, sha string")
+    changed = repeated_spans(documents.select("text_id", "data"), length, group_rows).mapInPandas(keep, "text_id binary, removed long, runs long, sha string")
     size = F.octet_length("data").cast("long")
     twice = (F.col("count") > 1) & (F.col("n_bytes") >= length)
     return (
