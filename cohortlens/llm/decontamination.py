@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from cohortlens.session import materialize
 # 1: the word must agree, 0: it is ignored.  However the words that LEAST_EQUAL
 # lets differ are spread over an item of 12 to 20 words, one mask avoids them all.
 MASKS = ("1110111", "11010001011", "101101011")
-SPAN = min(map(len, MASKS))
+SPAN, MASKED_FROM = min(map(len, MASKS)), 12
 # Words that are compared around a hit, and the share that must be equal.
 OVERLAP_WORDS = 20
 LEAST_EQUAL = 0.8
@@ -39,6 +40,17 @@ STRETCH, LEAD = 32, OVERLAP_WORDS - SPAN
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def short_masks(n: int) -> list[str]:
+    """Masks for items of ``n`` words, fewer than ``MASKED_FROM``.
+
+    The words are cut into one block more than LEAST_EQUAL lets differ, so one
+    block always agrees; each mask looks at one.
+    """
+    blocks = int(n * (1 - LEAST_EQUAL) + 1e-9) + 1
+    edges = [n * i // blocks for i in range(blocks + 1)]
+    return ["0" * a + "1" * (b - a) + "0" * (n - b) for a, b in zip(edges, edges[1:], strict=False)]
+
+
 def plain_words(text: Column) -> Column:
     """Words of ``text`` in lower case: ASCII letters and digits, and all non-ASCII characters."""
     return F.array_remove(F.split(ascii_lower(text), SEPARATORS), "")
@@ -106,18 +118,17 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item: the words of the document that the verified
     overlaps span (counted from 0) and the greatest share of equal words in
-    one overlap.  Items of fewer than ``SPAN`` words match where all their words
-    follow one another.  Texts that are null or have no words match nothing.
+    one overlap.  Texts that are null or have no words match nothing.
     Repeated rows are reported once.
     """
     items = benchmark.where("text is not null").select("item_id", _hashed(F.col("text")).alias("hashes")).distinct()
     lead = F.col("at") - F.greatest(F.lit(0), F.least(F.col("at") - (OVERLAP_WORDS - SPAN) // 2, F.col("n") - OVERLAP_WORDS))
     begin = F.col("at") - F.col("first") + LEAD - F.col("lead")
-    short = items.where(F.size("hashes").between(1, SPAN - 1)).select(F.size("hashes")).distinct()
-    whole = {n: "1" * n for n in sorted(r[0] for r in short.collect())}
-    by_length = [_seeds(items.where(F.size("hashes") == n), "item_id", masks=[mask]) for n, mask in whole.items()]
+    short = items.where(F.size("hashes").between(1, MASKED_FROM - 1)).select(F.size("hashes")).distinct()
+    own = {n: short_masks(n) for n in sorted(r[0] for r in short.collect())}
+    by_length = [_seeds(items.where(F.size("hashes") == n), "item_id", masks=masks) for n, masks in own.items()]
     seeds = (
-        reduce(DataFrame.union, by_length, _seeds(items.where(F.size("hashes") >= SPAN), "item_id"))
+        reduce(DataFrame.union, by_length, _seeds(items.where(F.size("hashes") >= MASKED_FROM), "item_id"))
         .withColumn("lead", lead)
         .select("seed", "item_id", "lead", F.slice("around", begin + 1, F.least(F.lit(OVERLAP_WORDS), F.col("n"))).alias("passage"))
         .distinct()
@@ -135,7 +146,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(blocks)) == block)
         found.append(
-            _seeds(texts, "doc_id", masks=[*MASKS, *whole.values()], sieve=_sieve(part, count // blocks))
+            _seeds(texts, "doc_id", masks=[*MASKS, *chain(*own.values())], sieve=_sieve(part, count // blocks))
             .join(F.broadcast(part), "seed")
             .select(
                 "doc_id",

@@ -20,7 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text import read_corpus, unit_interval
+from cohortlens.functions.shipping import ship_by_value
+from cohortlens.llm.text import read_corpus, shared_value, unit_interval
+
+ship_by_value(__name__)
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -156,15 +159,17 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
     A null text, one without letters or a model without languages gives
     ``und`` with score 0.  On a tie the first language in code-point order wins.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = shared_value(spark, model)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer, languages = _Scorer(shared.value), shared.value.languages
+        own = shared()
+        scorer, languages = _Scorer(own), own.languages
         for texts in batches:
             found = []
             for value in texts:
                 words = LETTERS.findall(value.lower()) if value and languages else []
-                if words:
+                # Number signs such as fractions pass for letters in the pattern.
+                if any(c.isalpha() for word in words for c in word):
                     sums = scorer.total(words)
                     best = int(sums.argmax())
                     found.append((languages[best], float(1 / np.exp(np.maximum(sums - sums[best], -700)).sum())))

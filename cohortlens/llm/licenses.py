@@ -39,6 +39,8 @@ LEAST_SHARE = 0.9
 # Words on either side of a prefix word that are searched, as a multiple of the
 # notice's length: more than 1, as comment marks such as "rem" are words too.
 REACH = 1.25
+# Where the next word of a notice may stand: marks at a line's start come between.
+NEAR_WORDS = 3
 
 
 def rarest_first(documents: DataFrame, vocabulary: list[str]) -> list[str]:
@@ -49,38 +51,27 @@ def rarest_first(documents: DataFrame, vocabulary: list[str]) -> list[str]:
 
 
 def notice_blocks(documents: DataFrame, notices: list[tuple[str, str]], least_share: float = LEAST_SHARE) -> DataFrame:
-    """Notices of which a line or a stretch of words has ``least_share``, as ``(doc_id, label, share)``.
+    """Notices of which a stretch of words has ``least_share``, in order, as ``(doc_id, label, share)``.
 
-    Every line and every stretch of every text is considered.  A null text has none.
+    Every stretch of every text is considered, across line ends.  A null text has none.
     """
     order = rarest_first(documents, sorted({w for _, text in notices for w in text.split()}))
     index = []
     for label, text in notices:
         words = sorted(set(text.split()), key=order.index)
         need, reach = math.ceil(least_share * len(words) - 1e-9), math.ceil(REACH * len(text.split()))
-        index += [(w, at, label, words, need, reach) for at, w in enumerate(words[: len(words) - need + 1])]
+        index += [(w, label, text.split(), need, reach) for w in words[: len(words) - need + 1]]
     prefixes = F.broadcast(
         documents.sparkSession.createDataFrame(
-            index, "word string, at int, label string, words array<string>, need int, reach int"
+            index, "word string, label string, words array<string>, need int, reach int"
         )
     )
-    # A text or line without any prefix word cannot match: most end here.
+    # A text without any prefix word cannot match: most end here.
     first_words = sorted({entry[0] for entry in index})
     edge = SEPARATORS.removesuffix("+")
     any_prefix = f"(?:^|{edge})(?:{'|'.join(first_words)})(?:{edge}|$)"
     texts = documents.select("doc_id", ascii_lower(F.col("text")).alias("lowered")).where(F.col("lowered").rlike(any_prefix))
 
-    lines = texts.select("doc_id", F.explode(F.split("lowered", "\n")).alias("line")).where(F.col("line").rlike(any_prefix))
-    known = F.array_intersect(F.array(*map(F.lit, order)), plain_words(F.col("line")))
-    reachable = F.least(F.size("words") - F.col("at"), F.size("known") - F.col("place"))
-    in_lines = (
-        lines.select("doc_id", known.alias("known"))
-        .select("doc_id", "known", F.posexplode("known").alias("place", "word"))
-        .join(prefixes, "word")
-        .where((F.size("known") >= F.col("need")) & (reachable >= F.col("need")))
-        .select("doc_id", "label", "words", F.col("known").alias("block"))
-    )
-
     farthest = max((entry[-1] for entry in index), default=0)
 
     def around(at: Column) -> Column:
@@ -91,16 +82,32 @@ def notice_blocks(documents: DataFrame, notices: list[tuple[str, str]], least_sh
 
     places = F.filter(F.sequence(F.lit(0), F.size("all_words")), lambda at: F.get("all_words", at).isin(first_words))
     start = F.greatest(F.lit(0), F.col("place") - F.col("reach"))
-    across_lines = (
+    blocks = (
         texts.select("doc_id", plain_words(F.col("lowered")).alias("all_words"))
         .select("doc_id", F.inline(F.transform(places, around)))
         .join(prefixes, "word")
-        .select("doc_id", "label", "words", F.slice("near", start + 1, F.col("place") - start + F.col("reach") + 1).alias("block"))
-    )
-    share = F.size(F.array_intersect("words", "block")) / F.size("words")
-    return (
-        in_lines.union(across_lines).select("doc_id", "label", share.alias("share")).where(F.col("share") >= least_share).distinct()
+        .select("doc_id", "label", "words", "need", F.slice("near", start + 1, F.col("place") - start + F.col("reach") + 1).alias("block"))
     )
+    shared = F.size(F.array_intersect("words", "block"))
+    found = blocks.where(shared >= F.col("need")).where(_in_order("words", "block") >= 1 - 2 * (1 - least_share) - 1e-9)
+    return found.select("doc_id", "label", (shared / F.size(F.array_distinct("words"))).alias("share")).distinct()
+
+
+def _in_order(words: str, block: str) -> Column:
+    """Share of neighbours in ``words`` that follow one another in ``block``, with up to two words between them.
+
+    A missing word parts two pairs of neighbours.
+    """
+
+    def follows(i: Column) -> Column:
+        after = F.get(words, i + 1)
+        return F.exists(
+            F.sequence(F.lit(0), F.size(block) - 1),
+            lambda at: (F.get(block, at) == F.get(words, i)) & F.array_contains(F.slice(block, at + 2, NEAR_WORDS), after),
+        )
+
+    pairs = F.size(words) - 1
+    return F.size(F.filter(F.sequence(F.lit(0), pairs - 1), follows)) / pairs
 
 
 def _phrase_starts(words: Column, phrase: str) -> Column:
@@ -119,7 +126,7 @@ def _phrase_starts(words: Column, phrase: str) -> Column:
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """License labels of every document, from phrases and from notices.
 
-    ``score`` is the greatest share of a notice that one line or stretch of words
+    ``score`` is the greatest share of a notice that one stretch of words
     contains, 1 if a phrase stands in the text, and 0 without any label.
     """
     documents = read_corpus(spark, source_dir).select("doc_id", "text")

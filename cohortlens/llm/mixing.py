@@ -74,7 +74,7 @@ def pareto_copies(rows: DataFrame, stratum: str, key: str, size: str, expected:
 
     candidate = F.when(F.col("chance_") > 0, F.col(size)).otherwise(0)
     totals = ranked.groupBy(stratum, "band_").agg(
-        F.sum(candidate).alias("band_size"), F.sum(F.col("chance_") * F.col(size)).alias("band_goal")
+        F.sum(candidate).alias("band_size"), F.max("chance_").alias("share_")
     )
     in_stratum = Window.partitionBy(stratum)
     earlier = in_stratum.orderBy("band_").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +82,7 @@ def pareto_copies(rows: DataFrame, stratum: str, key: str, size: str, expected:
         stratum,
         "band_",
         F.coalesce(F.sum("band_size").over(earlier), F.lit(0)).alias("before_"),
-        F.sum("band_goal").over(in_stratum).alias("goal_"),
+        (F.sum("band_size").over(in_stratum) * F.max("share_").over(in_stratum)).alias("goal_"),
     )
     in_band = Window.partitionBy(stratum, "band_").orderBy("place_", key, size).rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("before_") + F.sum(candidate).over(in_band) - F.col(size) / 2

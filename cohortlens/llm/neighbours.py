@@ -20,9 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shipping import ship_by_value
 from cohortlens.llm.text import read_corpus
 from cohortlens.session import materialize
 
+ship_by_value(__name__)
+
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
@@ -102,7 +105,7 @@ def build_graph(points: np.ndarray, edges: int = EDGES, beam: int = BEAM) -> tup
         batch = order[start : start + min(start, BATCH_ROWS)]
         found = beam_search(graph, points, points[batch], entry, beam)
         graph[batch] = robust_prune(points, batch, found, edges)
-        # Edges back, as many as a node has room for; full nodes are pruned anew.
+        # Edges back: nodes that gain proposals are pruned anew.
         source, target = np.repeat(batch, edges), graph[batch].ravel()
         source, target = source[target >= 0], target[target >= 0]
         by = np.argsort(target, kind="stable")
@@ -114,7 +117,29 @@ def build_graph(points: np.ndarray, edges: int = EDGES, beam: int = BEAM) -> tup
             back = np.where(place < (first + count)[more, None], source[np.minimum(place, len(source) - 1)], -1)
             graph[nodes[more]] = robust_prune(points, nodes[more], np.concatenate([graph[nodes[more]], back], axis=1), edges)
         start += len(batch)
-    return graph, entry
+    return connect(graph, points, entry), entry
+
+
+def connect(graph: np.ndarray, points: np.ndarray, entry: int) -> np.ndarray:
+    """``graph`` with one more place for an edge per node, so that every node can be reached from ``entry``.
+
+    Pruning may cut nodes off.  Each is linked from the nearest node that is within reach and has its place free.
+    """
+    n, extra, lengths = len(points), np.full(len(points), -1, np.int64), (points * points).sum(axis=1)
+    reached, new = np.zeros(n + 1, bool), np.array([entry])
+    reached[-1] = True  # node -1
+    while True:
+        while len(new):
+            reached[new] = True
+            new = np.unique(graph[new])
+            new = new[~reached[new]]
+        lost = np.flatnonzero(~reached)[:BATCH_ROWS]
+        if not len(lost):
+            return np.column_stack([graph, extra])
+        free = np.flatnonzero(reached[:-1] & (extra < 0))
+        near = free[(lengths[free] - 2 * points[lost] @ points[free].T).argmin(axis=1)]
+        near, first = np.unique(near, return_index=True)
+        extra[near] = new = lost[first]
 
 
 def _with_equal_length(vectors: np.ndarray) -> np.ndarray:

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shipping import ship_by_value
 from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
 
+ship_by_value(__name__)
+
 # One word: a run of characters that are not ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,6 +35,15 @@ def unit_interval(hash64: Column) -> Column:
     return (F.shiftrightunsigned(hash64, 12).cast("double") + F.lit(0.5)) * F.lit(2.0**-52)
 
 
+def shared_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Function that gives a broadcast ``value`` inside tasks, its classes included.
+
+    Executors need no copy of the module that defines them.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(packed.value)
+
+
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Store ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
 

@@ -17,8 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.shipping import ship_by_value
 from cohortlens.llm.text import read_corpus
 
+ship_by_value(__name__)
+
 WORD_START = "▁"
 VOCABULARY_FILE = "piece_bpe_32k.model"
 # Distinct words whose counts a task remembers at a time.
@@ -107,5 +110,8 @@ def document_tokens(spark: SparkSession, source_dir: str, vocabulary: str | None
     ``vocabulary`` is the path of a SentencePiece model; by default the 32,000
     pieces in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    scores = piece_scores(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not (vocabulary or folder):
+        raise ValueError("name a vocabulary file, or set TOKENIZER_DIR")
+    scores = piece_scores(vocabulary or os.path.join(folder, VOCABULARY_FILE))
     return read_corpus(spark, source_dir).select("doc_id", token_count(spark, scores).alias("n_tokens"))

@@ -22,11 +22,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text import read_corpus
+from cohortlens.functions.shipping import ship_by_value
+from cohortlens.llm.text import read_corpus, shared_value
 
-# Bounds of the training sample: documents of each label, and their longest text.
+ship_by_value(__name__)
+
+# Bounds of the training sample: documents of each label, and characters of each
+# document; a longer one is sampled in stretches from all over its text.
 SAMPLE_DOCUMENTS = {0: 6000, 1: 2000}
-SAMPLE_CHARACTERS = 20_000
+SAMPLE_CHARACTERS, STRETCHES = 20_000, 20
 
 WINDOW_BYTES = 96
 ORDINARY_BYTES, TOXIC_BYTES = 8192, 1024
@@ -177,6 +181,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _sampled(text: Column) -> Column:
+    """The whole ``text``, or evenly spaced stretches of a long one."""
+    size = SAMPLE_CHARACTERS // STRETCHES
+    step = (F.length(text) - size) / (STRETCHES - 1)
+    stretches = [F.substring(text, F.floor(step * i).cast("int") + 1, F.lit(size)) for i in range(STRETCHES)]
+    return F.when(F.length(text) <= SAMPLE_CHARACTERS, text).otherwise(F.concat_ws("\n", *stretches))
+
+
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit a model on a bounded sample of ``labels`` (``doc_id``, ``toxic``) and their documents.
 
@@ -191,8 +203,8 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         for label, most in SAMPLE_DOCUMENTS.items()
     ]
     sample = (
-        documents.where(F.length("text") <= SAMPLE_CHARACTERS)
-        .select("doc_id", "text")
+        documents.where("text is not null")
+        .select("doc_id", _sampled(F.col("text")).alias("text"))
         .join(F.broadcast(first[0].union(first[1])), "doc_id")
         .orderBy("doc_id", "text")
         .limit(sum(SAMPLE_DOCUMENTS.values()))
@@ -208,10 +220,10 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel | None, text: str = "t
     """
     if model is None:
         return F.lit(0.0)
-    shared = spark.sparkContext.broadcast(model)
+    shared = shared_value(spark, model)
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        one = shared.value.scorer()
+        one = shared().scorer()
         for texts in batches:
             yield pd.Series([one(t) for t in texts], dtype="float64")
 

@@ -15,10 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import language, toxicity
-from cohortlens.llm.decontamination import LEAST_EQUAL, MASKS, find_passages
+from cohortlens.llm.decontamination import LEAST_EQUAL, MASKS, find_passages, short_masks
 from cohortlens.llm.licenses import NOTICES, document_licenses, notice_blocks
 from cohortlens.llm.mixing import mix_to_targets
-from cohortlens.llm.neighbours import nearest
+from cohortlens.llm import neighbours
+from cohortlens.llm.neighbours import BEAM, beam_search, build_graph, nearest
 from cohortlens.llm.sharding import shuffle_into_shards
 from cohortlens.llm.simhash import fingerprint, near_duplicates
 from cohortlens.llm.tokens import TrieCounter, token_count
@@ -114,6 +115,8 @@ def test_language_of_unseen_texts(spark):
     got = {r.doc_id: r.p for r in docs.select("doc_id", language.language_of(spark, model).alias("p")).collect()}
     assert all(got[i].lang == lang and 0 <= got[i].score <= 1 for i, _, lang in rows)
     assert got[98].lang == got[99].lang == "und"
+    signs = spark.createDataFrame([("½ ①② 7",), ("½ ka",)], "text string")
+    assert [r.p.lang == "und" for r in signs.select(language.language_of(spark, model).alias("p")).collect()] == [True, False]
 
 
 def test_a_rare_language_is_learned_beside_a_common_one(spark, monkeypatch):
@@ -148,23 +151,24 @@ def test_passages_with_substituted_words_are_found(spark):
     assert got[5].last_word == 5039
 
 
-@pytest.mark.parametrize("n", range(12, 21))
+@pytest.mark.parametrize("n", range(1, 21))
 def test_a_mask_avoids_every_accepted_substitution(n):
     most = max(k for k in range(n) if (n - k) / n >= LEAST_EQUAL)
-    placed = [{at + j for j, used in enumerate(m) if used == "1"} for m in MASKS for at in range(n - len(m) + 1)]
+    placed = [{at + j for j, used in enumerate(m) if used == "1"} for m in (MASKS if n >= 12 else short_masks(n)) for at in range(n - len(m) + 1)]
     missed = [changed for changed in combinations(range(n), most) if not any(p.isdisjoint(changed) for p in placed)]
     assert not missed
 
 
-def test_short_items_with_substituted_words_are_found(spark):
-    item = [f"q{i}" for i in range(15)]
-    changes = list(combinations(range(15), 3))
+@pytest.mark.parametrize("n, differ", [(5, 1), (7, 1), (10, 2), (15, 3)])
+def test_short_items_with_substituted_words_are_found(spark, n, differ):
+    item = [f"q{i}" for i in range(n)]
+    changes = list(combinations(range(n), differ))
     texts = [" ".join(["before", *("other" if i in c else w for i, w in enumerate(item)), "after"]) for c in changes]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     got = find_passages(docs, items).collect()
     assert len(got) == len(changes)
-    assert {(r.first_word, r.last_word, r.equal_share) for r in got} == {(1, 15, 0.8)}
+    assert {(r.first_word, r.last_word, r.equal_share) for r in got} == {(1, n, (n - differ) / n)}
 
 
 def test_items_of_few_words_are_found_where_they_stand_whole(spark):
@@ -182,6 +186,7 @@ def test_license_labels(spark, tmp_path):
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         None,
         "a license to drive",
+        "The code was released under the Apache License by the MIT group",
     ]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = [r for _, r in sorted((r.doc_id, r) for r in document_licenses(spark, str(tmp_path)).collect())]
@@ -189,6 +194,7 @@ def test_license_labels(spark, tmp_path):
     assert (got[1].n_base, got[1].base_labels, got[1].labels) == (0, "", "mit")
     assert (got[2].n_words, got[2].labels, got[2].score) == (0, "", 0.0)
     assert got[3].labels == ""
+    assert got[4].labels == "apache"
 
 
 def test_wrapped_license_notices(spark):
@@ -223,6 +229,14 @@ def test_toxic_words_are_learned():
     assert toxicity.fit(["only one"], [1], 0.5) is None
 
 
+def test_long_texts_are_sampled_all_over(spark):
+    text = "".join(f"{i:09d} " for i in range(5_000))
+    short, long = [r[0] for r in spark.createDataFrame([("ab",), (text,)], "text string").select(toxicity._sampled(F.col("text"))).collect()]
+    stretches = long.split("\n")
+    assert short == "ab" and len(stretches) == toxicity.STRETCHES and all(s in text for s in stretches)
+    assert text.startswith(stretches[0]) and text.endswith(stretches[-1])
+
+
 def test_token_counts_equal_the_unigram_tokenizer(spark):
     tokenizers = pytest.importorskip("tokenizers")
     rng = random.Random(6)
@@ -236,7 +250,17 @@ def test_token_counts_equal_the_unigram_tokenizer(spark):
     assert got[:2] == [0, 0] and got[2] == 2 * len(plain.encode("▁ab").ids) and got[3] == 3
 
 
-def test_neighbours_against_brute_force(spark):
+def test_every_node_of_a_graph_can_be_reached():
+    rng = np.random.default_rng(3)
+    for n in [*range(1, 40), 64]:
+        points = np.repeat(rng.normal(size=(n, 2)), 1 + n % 2, axis=0)[:n].astype(np.float32)
+        graph, entry = build_graph(points)
+        assert (np.sort(beam_search(graph, points, points[:3], entry, BEAM), axis=1)[:, -n:] == np.arange(n)).all()
+
+
+@pytest.mark.parametrize("shard_rows", [8192, 150])
+def test_neighbours_against_brute_force(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", shard_rows)
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(600, 8))
     vectors[100:160] = vectors[100]
