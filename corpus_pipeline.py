@@ -21,6 +21,13 @@ from cohortlens.llm.text import read_corpus
 from cohortlens.session import checkpoint_dir, materialize
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many more underscores as it takes to be no column of ``docs``."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def document_key() -> Column:
     """Id and text hash, which also tell documents apart that have no id or share one."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"))
@@ -32,7 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     if not model.languages:  # nothing to learn from, so nothing to judge by
         return docs
     found = language_of(spark, model)["lang"]
-    return docs.withColumn("_found", found).where(F.col("_found") != UNKNOWN).select(docs.columns)
+    name = free_name(docs, "found")
+    return docs.withColumn(name, found).where(F.col(name) != UNKNOWN).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -43,23 +51,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
     groups = near_duplicates(docs.select("doc_id", F.xxhash64("text").alias("mark"), "text"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark")).alias("first")
     kept = groups.groupBy("group").agg(first)
-    keys = kept.select(F.struct("first.doc_id", "first.mark").alias("_key"))
-    return docs.withColumn("_key", document_key()).join(keys, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    key = free_name(docs, "key")
+    keys = kept.select(F.struct("first.doc_id", "first.mark").alias(key))
+    return docs.withColumn(key, document_key()).join(keys, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
     found = find_passages(docs.select(document_key().alias("doc_id"), "text"), read_corpus(spark, source_dir, "benchmark"))
-    keys = found.select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", document_key()).join(keys, "_key", "left_anti").select(docs.columns)
+    key = free_name(docs, "key")
+    keys = found.select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, document_key()).join(keys, key, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat and leave out documents so that every source reaches its target in words."""
     sizes = materialize(docs.select(document_key().alias("doc_id"), "source", word_count(F.col("text")).alias("size")))
-    taken = mix_to_targets(sizes).where("copies > 0").select(F.col("doc_id").alias("_key"), F.col("copies").alias("_copies"))
-    keyed = docs.withColumn("_key", document_key())
-    repeated = keyed.join(taken, "_key").select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    key, copies = free_name(docs, "key"), free_name(docs, "copies")
+    taken = mix_to_targets(sizes).where("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(copies))
+    keyed = docs.withColumn(key, document_key())
+    repeated = keyed.join(taken, key).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(free_name(docs, "copy")))
     return repeated.select(docs.columns)
 
 
