@@ -106,7 +106,10 @@ class TokenAutomaton:
             self.beside[ab] = a, now
         self.tokens = {label: token for token, label in labels.items() if token not in unused}
         self.labels = labels
-        self.longest = max(map(len, self.tokens), default=1)
+        self.reach: dict[bytes, int] = {}  # first four bytes of longer tokens: length of the longest
+        for label in self.tokens:
+            if len(label) > 3:
+                self.reach[label[:4]] = max(len(label), self.reach.get(label[:4], 0))
 
     def _has(self, state: int, token: int, until: int) -> bool:
         """Whether the state had an arc for ``token`` before time ``until``."""
@@ -139,29 +142,32 @@ class TokenAutomaton:
         Longer arcs are tried first.  A place that turns out to lead nowhere is
         never entered again: it can be reached by one path only.
         """
-        tokens, longest, labels = self.tokens, self.longest, self.labels
+        tokens, reach, arcs = self.tokens, self.reach, self.arcs
         whole = tokens.get(word)
         if whole is not None:
             return [whole]
         path: list[int] = []
         closed: set[int] = set()
-        start, size, end = 0, longest, len(word)
+        start, end, last = 0, len(word), None
+        size = reach.get(word[:4], 3)
         while start < end:
             size = min(size, end - start)
             while size:
                 token = tokens.get(word[start : start + size])
-                if token is not None and start + size not in closed and (not path or self.follows(path[-1], token)):
-                    break
+                if token is not None and start + size not in closed:
+                    if last is None or arcs.get((last, token)) or self.follows(last, token):
+                        break
                 size -= 1
             if size:
                 path.append(token)
-                start, size = start + size, longest
+                start, last = start + size, token
+                size = reach.get(word[start : start + 4], 3)
             else:
                 if not path:
                     raise ValueError("the vocabulary lacks a byte of the word")
                 closed.add(start)
-                size = len(labels[path.pop()])
-                start, size = start - size, size - 1
+                size = len(self.labels[path.pop()])
+                start, size, last = start - size, size - 1, path[-1] if path else None
         return path
 
 

@@ -40,8 +40,8 @@ PIECE_END = b"\xff"
 SIGNS = bytes(0xFF if chr(i) in ".,;:!?\n\v\f\r" else i for i in range(256)).lower()
 
 # Distinct words that a task holds, and words it cuts into suffixes at a time.
-HELD_WORDS = 300_000
-SLICE_WORDS = 500_000
+HELD_WORDS = 200_000
+SLICE_WORDS = 250_000
 GROUP_SUFFIXES = 2_000_000
 SIEVE_BITS = 24
 FIRST_WORD_BITS = 16
@@ -68,16 +68,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, dict[bytes, int]] = {}
+        held = 0
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
                 mine = counts.setdefault(lang, {})
-                for word in spaced_pieces(text):
+                held -= len(mine)
+                for word in spaced_pieces(text.as_py()):
                     mine[word] = mine.get(word, 0) + 1
-                if len(mine) > HELD_WORDS:
-                    yield from table({lang: counts.pop(lang)})
-            if sum(map(len, counts.values())) > HELD_WORDS:
-                yield from table(counts)
-                counts = {}
+                held += len(mine)
+                if held > HELD_WORDS:
+                    yield from table(counts)
+                    counts, held = {}, 0
         yield from table(counts)
 
     return _texts(docs).mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -185,8 +186,8 @@ def suffixes(docs: DataFrame, sieve: np.ndarray, first: np.ndarray, parts: np.nd
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, texts, size = _Words(shared.value[0]), [], 0
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                texts.append(words.numbers(lang, text))
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+                texts.append(words.numbers(lang, text.as_py()))
                 size += len(texts[-1])
                 if size > SLICE_WORDS:
                     yield table(words, texts)
