@@ -23,7 +23,6 @@ from cohortlens.config import (
     SIMILAR_KEPT,
     SIMILARITY_CUTOFF,
 )
-from cohortlens.functions.columns import initial
 from cohortlens.operators import aggregates as agg
 from cohortlens.operators import timeseries as ts
 from cohortlens.operators.ranking import dense_rank_desc, dense_rank_within, leaderboard as top_rows
@@ -40,7 +39,7 @@ from cohortlens.sinks.publish import current_version, read_version, replace_tabl
 from cohortlens.sources import archives as arc
 from cohortlens.sources.facts import load_facts
 from cohortlens.sources.lines import is_data_file, parse_lines, rejected_lines, valid_lines
-from cohortlens.sources.tables import read_archives, read_text_lines
+from cohortlens.sources.tables import read_archives, read_text_lines, table_fingerprint
 
 
 def default_root(spark: SparkSession, source_dir: str) -> str:
@@ -345,13 +344,17 @@ def publish_leaderboards(
 
 def shard_by_initial(spark, source_dir, out_dir: str | None = None):
     """Write facts partitioned by initial; return the stored shards."""
-    return export.publish_shards(load_facts(spark, source_dir), _root(spark, source_dir, out_dir))
+    source = table_fingerprint(spark, source_dir, "name_counts")
+    return export.publish_shards(load_facts(spark, source_dir), _root(spark, source_dir, out_dir), source)
 
 
 def initial_shard_lookup(spark, source_dir, c: str = "m", out_dir: str | None = None):
-    """Facts of all names whose lower-cased initial is ``c``, read from the shards."""
-    facts = load_facts(spark, source_dir).where(initial(F.col("name")) == c)
-    return export.publish_shards(facts, _root(spark, source_dir, out_dir)).select(*FACT_COLUMNS)
+    """Facts of all names whose lower-cased initial is ``c``, read from the shards.
+
+    Nothing is written while the shard is as new as ``name_counts``.
+    """
+    source = table_fingerprint(spark, source_dir, "name_counts")
+    return export.lookup_shard(load_facts(spark, source_dir), _root(spark, source_dir, out_dir), c, source)
 
 
 def name_lookup(
@@ -366,14 +369,20 @@ def name_lookup(
         top = overall_count(spark, source_dir).orderBy(F.desc("overall_count"), "name").first()
         name = top["name"] if top else ""
     shard = initial_shard_lookup(spark, source_dir, name[:1].lower(), out_dir)
-    profile = name_stats(spark, source_dir, as_of_year).where(F.col("name") == name)
+    only = spark.createDataFrame([(name,)], "name string")
+    profile = build_profile(load_facts(spark, source_dir), as_of_year, only=only).table.where(F.col("name") == name)
     facts = shard.where(F.col("name") == name)
     return facts.join(F.broadcast(profile), "name").select(*FACT_COLUMNS, *[c for c in profile.columns if c != "name"])
 
 
 def export_all(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, out_dir: str | None = None):
     """Full refresh from ``name_counts``; reports rows written per table."""
-    result = export.export_profile(load_facts(spark, source_dir), _root(spark, source_dir, out_dir), as_of_year)
+    result = export.export_profile(
+        load_facts(spark, source_dir),
+        _root(spark, source_dir, out_dir),
+        as_of_year,
+        source=table_fingerprint(spark, source_dir, "name_counts"),
+    )
     return result.report()
 
 

@@ -44,6 +44,7 @@ from cohortlens.operators.ranking import backfill, dense_rank_desc, rank_buckets
 from cohortlens.operators.similarity import closest_matches, popular_matches, similar_names_text, similarity_join
 from cohortlens.operators.timeseries import has_years, trend_expr, trend_sums
 from cohortlens.session import materialize
+from cohortlens.sinks.publish import read_current, replace_table
 
 # Value column of each ranking in the summary table.
 RANK_VALUES = {
@@ -216,10 +217,49 @@ def ranks_long(summary: DataFrame, boards: list[str] | None = None) -> DataFrame
     return out
 
 
-def similar_names(summary: DataFrame, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
-    """``(name, similar_names)`` for every name of the summary."""
+def stored_matches(names: DataFrame, root: str, cutoff: float = SIMILARITY_CUTOFF) -> DataFrame:
+    """``similarity_join`` of ``names``, kept below ``root`` from one run to the next.
+
+    Only pairs with a name that the stored table lacks are compared.  The table
+    has one row without a candidate for every name it covers, so names and
+    matches are replaced together.  Names that are gone stay in it, in case they
+    return, but not in the result.
+    """
+    table = f"matches_{cutoff:g}"
+    held = read_current(names.sparkSession, root, table)
+    if held is None:
+        fresh, found = names, similarity_join(names, cutoff)
+    else:
+        fresh = materialize(names.join(held.where("candidate is null"), "name", "left_anti"))
+        if fresh.isEmpty():
+            return _among(held, names)
+        known = held.where("candidate is null").select("name")
+        found = similarity_join(known.union(fresh), cutoff, fresh)
+    covered = fresh.select("name", F.lit(None).cast("string").alias("candidate"), F.lit(None).cast("double").alias("score"))
+    added = covered.unionByName(found)
+    return _among(replace_table(added if held is None else held.unionByName(added), root, table), names)
+
+
+def _among(matches: DataFrame, names: DataFrame) -> DataFrame:
+    """Matches whose two names are both in ``names``."""
+    candidates = names.select(F.col("name").alias("candidate"))
+    return matches.where("candidate is not null").join(candidates, "candidate", "left_semi").join(names, "name", "left_semi")
+
+
+def similar_names(
+    summary: DataFrame, cutoff: float = SIMILARITY_CUTOFF, matches_root: str | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """``(name, similar_names)`` for every name of the summary.
+
+    With ``matches_root`` the matches are kept there (see :func:`stored_matches`);
+    with ``only`` (a table with ``name``) no other name gets its similar names.
+    """
     names = summary.select("name")
-    closest = closest_matches(similarity_join(names, cutoff))
+    if only is not None:
+        matches = similarity_join(names, cutoff, only).join(only, "name", "left_semi")
+    else:
+        matches = stored_matches(names, matches_root, cutoff) if matches_root else similarity_join(names, cutoff)
+    closest = closest_matches(matches)
     popular = popular_matches(closest, summary.select("name", "overall_count"))
     return similar_names_text(names, popular)
 
@@ -252,25 +292,34 @@ def assemble(summary: DataFrame, ranks: DataFrame, similar: DataFrame, maxima: d
 
 
 def build_profile(
-    facts: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, cutoff: float = SIMILARITY_CUTOFF
+    facts: DataFrame,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    cutoff: float = SIMILARITY_CUTOFF,
+    matches_root: str | None = None,
+    only: DataFrame | None = None,
 ) -> Profile:
     """Compute the per-name profile of ``facts`` (see module docstring).
 
     The rankings and the similar names both read only the summary, so they
     are submitted as two concurrent Spark jobs; the cluster runs their tasks
-    side by side instead of one small stage after another.
+    side by side instead of one small stage after another.  ``matches_root``
+    and ``only`` say how similar names are found (see :func:`similar_names`).
     """
-    return profile_from_cube(materialize(name_cube(facts)), as_of_year, cutoff)
+    return profile_from_cube(materialize(name_cube(facts)), as_of_year, cutoff, matches_root, only)
 
 
 def profile_from_cube(
-    cube: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, cutoff: float = SIMILARITY_CUTOFF
+    cube: DataFrame,
+    as_of_year: int = DEFAULT_AS_OF_YEAR,
+    cutoff: float = SIMILARITY_CUTOFF,
+    matches_root: str | None = None,
+    only: DataFrame | None = None,
 ) -> Profile:
     """The profile from a stored cube (see :func:`name_cube`)."""
     summary, _ = summarize_cube(cube, as_of_year)
     with ThreadPoolExecutor(max_workers=2) as pool:
         ranks_job = pool.submit(lambda: materialize(ranks_long(summary)))
-        similar_job = pool.submit(lambda: materialize(similar_names(summary, cutoff)))
+        similar_job = pool.submit(lambda: materialize(similar_names(summary, cutoff, matches_root, only)))
         ranks = ranks_job.result()
         similar = similar_job.result()
     maxima = rank_maxima(ranks)

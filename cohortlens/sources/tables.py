@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import ARCHIVES_SCHEMA, FACT_SCHEMA, TEXT_LINES_SCHEMA
@@ -12,6 +14,15 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def table_fingerprint(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Hash of the names, sizes and times of a table's files; it changes when the table does."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, table))
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
+    seen = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()
+
+
 def read_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the per-state files, already split into the five fact columns."""
     return spark.read.schema(FACT_SCHEMA).parquet(table_path(source_dir, "name_counts"))

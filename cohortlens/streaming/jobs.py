@@ -209,7 +209,8 @@ def stream_name_stats(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, o
     fact history.  The stored cube records the last batch folded into it, so a
     batch replayed after a crash (its cube already published) is not counted
     twice.  Malformed lines go to a quarantine partition of their batch, and
-    the profile is republished from the merged cube after every batch.
+    the profile is republished from the merged cube after every batch.  Matches
+    of names are kept too, so a batch compares only names that are new.
     """
     root = _root(spark, source_dir, out_dir, "stream_name_stats")
     parsed = parsed_text_stream(spark, source_dir)
@@ -225,7 +226,7 @@ def stream_name_stats(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, o
             cube = fresh if stored is None else merge_cubes(stored, fresh)
             publish(cube.select(*CUBE_KEYS, *CUBE_MEASURES).withColumn("through_batch", F.lit(batch_id)), root, "cube")
         cube = read_current(spark, root, "cube", CUBE_SCHEMA).drop("through_batch")
-        publish(profile_from_cube(cube, as_of_year).table, root, "profile")
+        publish(profile_from_cube(cube, as_of_year, matches_root=root).table, root, "profile")
 
     query = (
         parsed.writeStream.foreachBatch(refresh)

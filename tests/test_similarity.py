@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import difflib
 import random
+from pathlib import Path
 
 import pytest
 
 from cohortlens.functions.matching import similarity
 from cohortlens.operators.aggregates import distinct_names
-from cohortlens.operators.similarity import closest_matches, popular_matches, similar_names_text, similarity_join
+from cohortlens.operators.similarity import (
+    candidate_pairs,
+    closest_matches,
+    name_lengths,
+    popular_matches,
+    prefix_index,
+    similar_names_text,
+    similarity_join,
+    tagged_vocabulary,
+)
+from cohortlens.plans.profile import stored_matches
+from cohortlens.session import materialize
 from cohortlens.sources.facts import load_facts
 
 
@@ -68,6 +80,29 @@ def test_join_equals_brute_force_on_staged_names(spark, data_dir):
     assert joined(spark, names, 0.65) == brute_force(names, 0.65)
 
 
+def test_crowded_keys_are_cut_without_loss(spark):
+    names = [f"Anna{a}{b}" for a in "abcdef" for b in "aghij"]
+    vocab = materialize(tagged_vocabulary(spark.createDataFrame([(n,) for n in names], "name string")))
+    index = prefix_index(vocab, 0.65, name_lengths(vocab))
+    whole, cut = ({tuple(r) for r in candidate_pairs(index, rows).collect()} for rows in (2_000, 2))
+    assert whole == cut and len(whole) == len(names) * (len(names) - 1) // 2
+
+
+def test_only_pairs_with_wanted_names_are_compared(spark):
+    wanted = ["Anna", "Zoe", "Absent"]
+    names, only = (spark.createDataFrame([(n,) for n in rows], "name string") for rows in (TRICKY, wanted))
+    got = {(r["name"], r["candidate"]): r["score"] for r in similarity_join(names, 0.65, only).collect()}
+    assert got == {pair: score for pair, score in brute_force(TRICKY, 0.65).items() if set(pair) & set(wanted)}
+
+
+def test_stored_matches_follow_the_names(spark, out_dir):
+    for some in (TRICKY[:20], TRICKY, TRICKY, TRICKY[5:]):
+        names = spark.createDataFrame([(n,) for n in some], "name string")
+        got = [(r["name"], r["candidate"], r["score"]) for r in stored_matches(names, out_dir).collect()]
+        assert sorted(got) == sorted((*pair, score) for pair, score in brute_force(some, 0.65).items())
+    assert len(list(Path(f"{out_dir}/matches_0.65").iterdir())) == 2  # later runs had no new name
+
+
 def test_shortlist_ties_go_to_later_string_and_popularity_keeps_order(spark):
     matches = spark.createDataFrame(
         [("q", "b", 0.8), ("q", "c", 0.8), ("q", "a", 0.9), ("q", "d", 0.7)],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from cohortlens.config import FACT_COLUMNS
 from cohortlens.plans import jobs
@@ -94,6 +95,24 @@ def test_shards_return_only_what_was_just_written(spark, out_dir, tmp_path):
     assert jobs.initial_shard_lookup(spark, f"{tmp_path}/after", "b", out_dir=out_dir).count() == 0
 
 
+def test_lookup_of_a_current_shard_writes_nothing(spark, facts_of, out_dir, tmp_path):
+    facts_of([("CA", "F", 2000, "Ann", 5), ("CA", "F", 2000, "Bea", 6)]).write.parquet(f"{tmp_path}/in/name_counts.parquet")
+    jobs.shard_by_initial(spark, f"{tmp_path}/in", out_dir=out_dir)
+
+    def lookup(letter):
+        return [r["name"] for r in jobs.initial_shard_lookup(spark, f"{tmp_path}/in", letter, out_dir=out_dir).collect()]
+
+    files = sorted(Path(out_dir).rglob("*"))
+    assert lookup("b") == ["Bea"] and sorted(Path(out_dir).rglob("*")) == files
+    assert lookup("x") == []  # writes down that there is none
+    files = sorted(Path(out_dir).rglob("*"))
+    assert lookup("x") == [] and sorted(Path(out_dir).rglob("*")) == files
+    held = read_initial(spark, f"{out_dir}/shards", "b")
+    facts_of([("CA", "F", 2001, "Bo", 7)]).write.mode("append").parquet(f"{tmp_path}/in/name_counts.parquet")
+    assert sorted(lookup("b")) == ["Bea", "Bo"]
+    assert [r["name"] for r in held.collect()] == ["Bea"]
+
+
 def test_name_lookup_joins_facts_with_the_profile(spark, out_dir, tmp_path):
     rows = [("CA", "F", 2000, "Ann", 5), ("CA", "F", 2000, "Bea", 6), ("TX", "F", 2001, "Bea", 7), ("TX", "F", 2001, "Bo", 9)]
     facts = spark.createDataFrame(rows, "state string, gender string, year int, name string, count bigint")
