@@ -24,6 +24,7 @@ from cohortlens.config import (
     SIMILARITY_CUTOFF,
 )
 from cohortlens.operators import aggregates as agg
+from cohortlens.operators import histories
 from cohortlens.operators import timeseries as ts
 from cohortlens.operators.ranking import dense_rank_desc, dense_rank_within, leaderboard as top_rows
 from cohortlens.operators.similarity import (
@@ -38,8 +39,9 @@ from cohortlens.session import materialize
 from cohortlens.sinks.publish import current_version, read_version, replace_table
 from cohortlens.sources import archives as arc
 from cohortlens.sources.facts import load_facts
+from cohortlens.sources import registries
 from cohortlens.sources.lines import is_data_file, parse_lines, rejected_lines, valid_lines
-from cohortlens.sources.tables import read_archives, read_text_lines, table_fingerprint
+from cohortlens.sources.tables import read_archives, read_registry_archives, read_text_lines, table_fingerprint
 
 
 def default_root(spark: SparkSession, source_dir: str) -> str:
@@ -192,6 +194,29 @@ def recent_trend(spark, source_dir):
     return ts.recent_trend(facts, agg.axis_years(facts))
 
 
+def gender_turns(spark, source_dir):
+    """Names that passed from boys to girls or the reverse, and the year in which they did."""
+    births = agg.yearly_gender_births(load_facts(spark, source_dir).where(F.col("gender").isin("M", "F")))
+    sides = {g: F.sum(F.when(F.col("gender") == x, F.col("births")).otherwise(0)).alias(g) for x, g in (("M", "male"), ("F", "female"))}
+    return histories.gender_turns(births.groupBy("name", "year").agg(*sides.values()))
+
+
+def similar_histories(spark, source_dir, size: int = SHORTLIST_SIZE):
+    """For each name, the names whose births rose and fell most alike."""
+    facts = load_facts(spark, source_dir)
+    yearly = agg.yearly_count(facts).withColumnRenamed("count", "births")
+    return histories.similar_histories(yearly, agg.axis_years(facts), size)
+
+
+def births_forecast(spark, source_dir):
+    """Births expected for the year after the latest, with a backtest on the latest."""
+    facts = load_facts(spark, source_dir)
+    latest = agg.latest_year(facts)
+    if latest is None:
+        return spark.createDataFrame([], "name string, forecast double, backtest double, actual bigint")
+    return histories.births_forecast(agg.yearly_count(facts).withColumnRenamed("count", "births"), latest)
+
+
 # --- rankings ---------------------------------------------------------------
 
 
@@ -481,21 +506,39 @@ def release_changes(spark, source_dir):
 RELEASE_COLUMNS = ["source_id", "published_at", *FACT_COLUMNS]
 
 
-def release_facts(spark, source_dir, root: str) -> DataFrame:
+def release_facts(archives: DataFrame, root: str) -> DataFrame:
     """Facts of each feed's newest release, published atomically under ``root``."""
-    parsed = materialize(parse_lines(arc.release_lines(read_archives(spark, source_dir)), "line"))
+    parsed = materialize(parse_lines(arc.release_lines(archives), "line"))
     replace_table(arc.archive_rejects(parsed), root, "quarantine")
     return replace_table(valid_lines(parsed).select(*RELEASE_COLUMNS), root, "facts")
 
 
 def newest_release_facts(spark, source_dir, out_dir: str | None = None):
     """One fact table where each feed's newest release replaces the older ones."""
-    return release_facts(spark, source_dir, _root(spark, source_dir, out_dir, "releases"))
+    return release_facts(read_archives(spark, source_dir), _root(spark, source_dir, out_dir, "releases"))
+
+
+def merged_registry_facts(spark, source_dir, out_dir: str | None = None):
+    """One fact table of overlapping registries, in which births that several report count once.
+
+    Malformed lines go to a quarantine beside it, and the table is replaced as a whole.
+    """
+    root = _root(spark, source_dir, out_dir, "registries")
+    facts = release_facts(read_registry_archives(spark, source_dir), root)
+    return replace_table(registries.merged_births(registries.registry_births(facts)), root, "merged")
+
+
+def feed_coverage(spark, source_dir):
+    """Names and births that only one registry delivers, to see what is lost if it stops."""
+    lines = arc.release_lines(read_registry_archives(spark, source_dir))
+    facts = valid_lines(parse_lines(lines, "line"))
+    return registries.exclusive_births(materialize(registries.registry_births(facts)))
 
 
 def refresh_from_archives(spark, source_dir, as_of_year: int = DEFAULT_AS_OF_YEAR, out_dir: str | None = None):
     """Archives to published stats: newest releases, profile, every table."""
-    facts = release_facts(spark, source_dir, _root(spark, source_dir, out_dir, "releases")).select(*FACT_COLUMNS)
+    archives = read_archives(spark, source_dir)
+    facts = release_facts(archives, _root(spark, source_dir, out_dir, "releases")).select(*FACT_COLUMNS)
     result = export.export_profile(facts, _root(spark, source_dir, out_dir, "from_archives"), as_of_year)
     return result.stats
 

@@ -36,3 +36,8 @@ def read_text_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged ZIP deliveries, one row per archive with its bytes."""
     return spark.read.schema(ARCHIVES_SCHEMA).parquet(table_path(source_dir, "state_archives"))
+
+
+def read_registry_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged ZIP deliveries of registries with overlapping coverage."""
+    return spark.read.schema(ARCHIVES_SCHEMA).parquet(table_path(source_dir, "registry_archives"))
