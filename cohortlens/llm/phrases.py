@@ -236,8 +236,9 @@ def subtree_counts(suffixes: DataFrame, least: int) -> DataFrame:
                 rows = pa.array(at[keep])
                 yield pa.RecordBatch.from_arrays([lang.take(rows), words.take(rows), pa.array(counts[keep])], ["lang", "phrase", "n"])
 
-    grouped = suffixes.repartition("tree").sortWithinPartitions("tree", "lang", "pair", "third")
-    counted = grouped.mapInArrow(total, "lang string, phrase string, n long")
+    # Numbers are compared faster than texts: the hash brings equal pairs together.
+    grouped = suffixes.repartition("tree").withColumn("mark", F.xxhash64("lang", "pair"))
+    counted = grouped.sortWithinPartitions("mark", "lang", "pair", "third").mapInArrow(total, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
