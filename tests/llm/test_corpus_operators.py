@@ -23,6 +23,7 @@ from cohortlens.llm.neighbours import BEAM, beam_search, build_graph, nearest
 from cohortlens.llm.sharding import shuffle_into_shards
 from cohortlens.llm.simhash import fingerprint, near_duplicates
 from cohortlens.llm.tokens import TrieCounter, token_count
+from cohortlens.session import materialize
 from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_group, mix_sources
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "sun", "pra") for b in ("do", "vel", "rin", "sha", "gomp", "x")]
@@ -99,7 +100,7 @@ def test_documents_without_an_id_of_their_own_stay(spark, tmp_path):
     docs = spark.createDataFrame([(*row, "only") for row in rows], "doc_id long, text string, source string")
     spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for stage in (keep_one_of_each_group, drop_benchmark_passages, mix_sources):
-        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        docs = materialize(stage(spark, docs, str(tmp_path)))
     assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter([(1, a), (1, b), (None, c), (None, d), (2, e)])
 
 
