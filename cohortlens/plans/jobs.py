@@ -26,6 +26,7 @@ from cohortlens.config import (
 from cohortlens.operators import aggregates as agg
 from cohortlens.operators import histories
 from cohortlens.operators import timeseries as ts
+from cohortlens.operators.families import spelling_families as families
 from cohortlens.operators.ranking import dense_rank_desc, dense_rank_within, leaderboard as top_rows
 from cohortlens.operators.similarity import (
     closest_matches as shortlist,
@@ -33,6 +34,8 @@ from cohortlens.operators.similarity import (
     similar_names_text,
     similarity_join as pairs,
 )
+from cohortlens.operators.shapes import popularity_shapes as shapes
+from cohortlens.operators.suspicion import count_suspicion
 from cohortlens.plans import export
 from cohortlens.plans.profile import RANK_VALUES, build_profile, ranks_long, summarize
 from cohortlens.session import materialize
@@ -208,6 +211,13 @@ def similar_histories(spark, source_dir, size: int = SHORTLIST_SIZE):
     return histories.similar_histories(yearly, agg.axis_years(facts), size)
 
 
+def popularity_shapes(spark, source_dir, k: int = 8):
+    """Names sorted into ``k`` typical courses of popularity, such as short fads and lasting classics."""
+    facts = load_facts(spark, source_dir)
+    yearly = agg.yearly_count(facts).withColumnRenamed("count", "births")
+    return shapes(yearly, agg.axis_years(facts), k)
+
+
 def births_forecast(spark, source_dir):
     """Births expected for the year after the latest, with a backtest on the latest."""
     facts = load_facts(spark, source_dir)
@@ -333,6 +343,12 @@ def similar_names(spark, source_dir):
     return similar_names_text(names, chosen)
 
 
+def spelling_families(spark, source_dir, cutoff: float = SIMILARITY_CUTOFF):
+    """Names gathered under their most popular look-alike, and these families ranked by births."""
+    facts = load_facts(spark, source_dir)
+    return families(agg.overall_count(facts), pairs(agg.distinct_names(facts), cutoff))
+
+
 # --- profile and publishing -------------------------------------------------
 
 
@@ -474,6 +490,27 @@ def fact_quarantine(spark, source_dir):
     return arc.archive_rejects(archive_parsed).unionByName(text_rejects(_text_data_lines(spark, source_dir)))
 
 
+GROUP = ["state", "gender", "year", "name"]
+
+
+def _release_births(archives: DataFrame, releases: DataFrame) -> DataFrame:
+    """``(archive_id, *GROUP, births)`` of the archives in ``releases``; repeated lines add up."""
+    picked = archives.join(releases.select("archive_id"), "archive_id", "left_semi")
+    lines = valid_lines(parse_lines(arc.expand_archives(picked), "line"))
+    return lines.groupBy("archive_id", *GROUP).agg(F.sum("count").alias("births"))
+
+
+def suspicious_counts(spark, source_dir):
+    """Every count of each feed's newest release, with how likely it is an error."""
+    archives = read_archives(spark, source_dir)
+    releases = archives.groupBy("source_id", "published_at").agg(F.min("archive_id").alias("archive_id"))
+    age = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("published_at")))
+    releases = materialize(releases.withColumn("age", age).where("age <= 2"))
+    sides = [F.max(F.when(F.col("age") == a, F.col("births"))).alias(c) for a, c in ((1, "count"), (2, "old_count"))]
+    births = _release_births(archives, releases).join(releases, "archive_id").groupBy("source_id", *GROUP).agg(*sides)
+    return count_suspicion(materialize(births.where("count is not null"))).drop("old_count")
+
+
 def release_changes(spark, source_dir):
     """Births that each release of a feed added, removed or revised against the one before.
 
@@ -486,17 +523,15 @@ def release_changes(spark, source_dir):
     releases = materialize(
         releases.withColumn("next_at", F.lead("published_at").over(in_feed)).withColumn("place", F.row_number().over(in_feed))
     )
-    picked = archives.join(releases.select("archive_id"), "archive_id", "left_semi")
-    group = ["state", "gender", "year", "name"]
-    births = valid_lines(parse_lines(arc.expand_archives(picked), "line")).groupBy("archive_id", *group).agg(F.sum("count").alias("births"))
+    births = _release_births(archives, releases)
     none = F.lit(None).cast("bigint")
     own = F.struct(F.col("published_at"), none.alias("old_count"), F.col("births").alias("new_count"))
     later = F.struct(F.col("next_at").alias("published_at"), F.col("births").alias("old_count"), none.alias("new_count"))
     sides = F.array_compact(F.array(F.when(F.col("place") > 1, own), F.when(F.col("next_at").isNotNull(), later)))
     compared = (
         births.join(releases, "archive_id")
-        .select("source_id", *group, F.explode(sides).alias("side"))
-        .groupBy("source_id", "side.published_at", *group)
+        .select("source_id", *GROUP, F.explode(sides).alias("side"))
+        .groupBy("source_id", "side.published_at", *GROUP)
         .agg(F.max("side.old_count").alias("old_count"), F.max("side.new_count").alias("new_count"))
     )
     change = F.coalesce("new_count", F.lit(0)) - F.coalesce("old_count", F.lit(0))
