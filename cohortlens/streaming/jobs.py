@@ -13,8 +13,8 @@ files.  Outputs are exactly-once:
 * upserts (newest release per feed, the profile) are computed in
   ``foreachBatch`` from the stored table and the batch, and published as a
   new version; replaying a batch produces the same version again.  The
-  release stream also stores which release each feed holds (one row per
-  feed), so a release whose lines are all malformed still counts as newest.
+  release stream writes the facts of the feeds that a batch changes and then
+  replaces a small table that says where each feed's facts are.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from cohortlens.config import ARCHIVES_SCHEMA, DEFAULT_AS_OF_YEAR, FACT_COLUMNS,
 from cohortlens.plans.jobs import TEXT_FACT_COLUMNS, _root, text_rejects
 from cohortlens.plans.profile import CUBE_KEYS, CUBE_MEASURES, build_profile, merge_cubes, name_cube, profile_from_cube
 from cohortlens.session import materialize
-from cohortlens.sinks.publish import _filesystem, publish, read_current, replace_table
+from cohortlens.sinks.publish import _filesystem, new_version_name, publish, read_current, replace_table
 from cohortlens.sources import archives as arc
 from cohortlens.sources.lines import is_data_file, parse_lines, valid_lines
 from cohortlens.sources.tables import table_path
@@ -110,13 +110,14 @@ def stream_yearly_count(spark, source_dir, out_dir: str | None = None):
     return current if current is not None else spark.createDataFrame([], YEARLY_SCHEMA)
 
 
-RELEASES_SCHEMA = "source_id bigint, archive_id bigint, published_at timestamp_ntz"
+# One row per feed: its release, and the version folder of its facts (null if no line is valid).
+RELEASES_SCHEMA = "source_id bigint, archive_id bigint, published_at timestamp_ntz, version string"
 
 
 def merge_releases(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Choose each feed's newest release from the stored choices and a new batch.
 
-    ``stored`` is the releases table ``(source_id, archive_id, published_at)``
+    ``stored`` is the feeds table ``(source_id, archive_id, published_at)``
     with one row per feed, kept apart from the facts so that a release
     without any valid line still counts as its feed's newest.  Returns
     ``(chosen, stale)``: ``chosen`` has the batch archives that now win their
@@ -132,26 +133,32 @@ def merge_releases(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFram
     return chosen, chosen.select("source_id")
 
 
-def stored_releases(spark: SparkSession, root: str, facts: DataFrame | None) -> DataFrame | None:
-    """The stored release choice per feed (from the facts of older outputs)."""
-    releases = read_current(spark, root, "releases", RELEASES_SCHEMA)
-    if releases is None and facts is not None:
-        releases = facts.select("source_id", "archive_id", "published_at").distinct()
-    return releases
+def stored_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of every feed's release, each read from the folder that holds it."""
+    releases = read_current(spark, root, "feeds", RELEASES_SCHEMA)
+    held = [] if releases is None else releases.where("version is not null").select("version", "source_id").collect()
+    if not held:
+        return spark.createDataFrame([], RELEASE_FACT_SCHEMA).drop("archive_id")
+    folders = [f"{root}/feed_facts/version={r['version']}/source_id={r['source_id']}" for r in held]
+    facts = spark.read.schema(f"{RELEASE_FACT_SCHEMA}, version string").option("basePath", f"{root}/feed_facts").parquet(*folders)
+    return facts.select("source_id", "published_at", *FACT_COLUMNS)
 
 
 def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
-    """Keep the fact table equal to the newest release of every feed."""
+    """Keep the fact table equal to the newest release of every feed.
+
+    A batch writes the facts of those feeds only that it brings a newer release
+    of.  A reader keeps the files it has, as nothing is overwritten.
+    """
     root = _root(spark, source_dir, out_dir, "stream_archives")
     archives = read_stream(spark, source_dir, "state_archives", ARCHIVES_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = read_current(spark, root, "facts", RELEASE_FACT_SCHEMA)
-        releases = stored_releases(spark, root, current)
-        chosen, stale = merge_releases(releases, batch.select("archive_id", "source_id", "published_at"))
-        picked = batch.join(chosen.select("archive_id"), "archive_id", "left_semi")
-        lines = arc.expand_archives(picked).join(chosen, "archive_id")
-        parsed = materialize(parse_lines(lines, "line"))
+        releases = read_current(spark, root, "feeds", RELEASES_SCHEMA)
+        chosen, stale = map(materialize, merge_releases(releases, batch.select("archive_id", "source_id", "published_at")))
+        if chosen.isEmpty():
+            return
+        parsed = materialize(parse_lines(arc.lines_of_releases(batch, chosen), "line"))
         rejected, held = arc.archive_rejects(parsed), read_current(spark, root, "quarantine")
         if held is not None:
             # Rows of replaced releases go; so do those of this batch, if it runs again.
@@ -160,26 +167,26 @@ def stream_archive_ingest(spark, source_dir, out_dir: str | None = None):
                 gone = gone.union(releases.join(stale, "source_id", "left_semi").select("archive_id"))
             rejected = held.join(gone.toDF("ref_id"), "ref_id", "left_anti").unionByName(rejected)
         replace_table(rejected, root, "quarantine")
-        fresh = valid_lines(parsed).select("source_id", "published_at", "archive_id", *FACT_COLUMNS)
-        kept = fresh if current is None else current.join(stale, "source_id", "left_anti").unionByName(fresh)
-        if current is None or chosen.limit(1).count() > 0:
-            # Facts first, then the choice per feed: a batch replayed after a
-            # stop between the two writes recomputes the same facts.
-            publish(kept, root, "facts")
-            choices = chosen if releases is None else releases.join(stale, "source_id", "left_anti").unionByName(chosen)
-            publish(choices, root, "releases")
+
+        version = new_version_name()
+        facts = valid_lines(parsed).select("source_id", "published_at", "archive_id", *FACT_COLUMNS)
+        facts.write.partitionBy("source_id").parquet(f"{root}/feed_facts/version={version}")
+        # Facts first, then where they are: a batch that stopped between the two
+        # writes its facts again, and no reader has seen the first ones.
+        filled = facts.select("source_id").distinct().withColumn("version", F.lit(version))
+        choices = chosen.join(filled, "source_id", "left")
+        if releases is not None:
+            choices = releases.join(stale, "source_id", "left_anti").unionByName(choices)
+        publish(choices, root, "feeds")
 
     query = (
         archives.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", f"{root}/_checkpoints/archives")
+        .option("checkpointLocation", f"{root}/_checkpoints/feeds")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    current = read_current(spark, root, "facts", RELEASE_FACT_SCHEMA)
-    if current is None:
-        return spark.createDataFrame([], RELEASE_FACT_SCHEMA).drop("archive_id")
-    return current.drop("archive_id")
+    return stored_facts(spark, root)
 
 
 CUBE_SCHEMA = (

@@ -225,6 +225,25 @@ def test_archive_stream_keeps_rejects_of_other_feeds(spark, tmp_path):
         assert read_current(spark, f"{out}/stream_archives", "quarantine").count() == rejected
 
 
+def test_archive_stream_writes_only_feeds_with_a_newer_release(spark, tmp_path):
+    source, out, known = str(tmp_path / "in"), str(tmp_path / "out"), set()
+    batches = [
+        ([release(1, 10, 2023, "CA,F,2000,Ann,5\n"), release(2, 20, 2023, "CA,F,2000,Bea,6\n")], ["source_id=10", "source_id=20"], [5, 6]),
+        ([release(3, 20, 2024, "CA,F,2000,Bea,7\n"), release(4, 10, 2022, "CA,F,2000,Ann,1\n")], ["source_id=20"], [5, 7]),
+        ([release(5, 20, 2022, "CA,F,2000,Bea,2\n")], [], [5, 7]),
+    ]
+    for rows, written, births in batches:
+        spark.createDataFrame(rows, ARCHIVES_SCHEMA).write.mode("append").parquet(f"{source}/state_archives.parquet")
+        reader = streams.stored_facts(spark, f"{out}/stream_archives")
+        before = reader.count()
+        got = streams.stream_archive_ingest(spark, source, out_dir=out)
+        assert sorted(r["count"] for r in got.collect()) == births
+        folders = set(tmp_path.glob("out/stream_archives/feed_facts/*/source_id=*"))
+        assert sorted(f.name for f in folders - known) == written
+        assert reader.count() == before  # its files are still there
+        known = folders
+
+
 def test_release_changes_between_releases_of_a_feed(spark, tmp_path):
     rows = [
         release(1, 10, 2022, "CA,F,2000,Ann,5\nCA,F,2000,Bea,6\n"),
