@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text import SPACED_WORD, read_corpus, small_side, unit_interval
-from cohortlens.session import materialize
+from cohortlens.llm.text import SPACED_WORD, read_corpus, unit_interval
+from cohortlens.session import materialize, small_side
 
 ROWS_PER_BAND = 4096
 MAX_BANDS = 65536

@@ -14,14 +14,18 @@ between its two halves, level by level, so the work spreads over tasks.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.text import read_corpus, unit_interval
 
-# Rows that one block or one cell should hold, and the most blocks or cells.
+# Rows that one block or one cell should hold, and rows for each count of the
+# matrix.  In very large tables the second bounds the matrix, and blocks and
+# cells grow with the square root of the rows.
 ROWS_PER_CELL = 4096
-MAX_CELLS = 1024
+ROWS_PER_COUNT = 16
 
 
 def _bind(value: Column, body) -> Column:
@@ -117,7 +121,7 @@ def communication_matrix(block_sizes: DataFrame, blocks: int, cells: list[int],
         F.transform(
             F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.coalesce(F.try_element_at("known", b), F.lit(0).cast("long"))
         ).alias("sizes"),
-        F.array(*[F.lit(c).cast("long") for c in cells]).alias("counts"),
+        F.split(F.lit(",".join(map(str, cells))), ",").cast("array<bigint>").alias("counts"),
     )
     width, level = blocks, 0
     while width > 1:
@@ -132,8 +136,8 @@ def communication_matrix(block_sizes: DataFrame, blocks: int, cells: list[int],
             F.zip_with("counts", "half", lambda a, b: a - b).alias("counts"),
         )
         nodes = nodes.select(F.explode(F.array(first, second)).alias("n")).select("n.*")
-        if level == 4:
-            nodes = nodes.repartition(16, "block")
+        if level % 6 == 4:  # enough sets of blocks to spread over tasks
+            nodes = nodes.repartition(1 << level, "block")
     return nodes.select("block", "counts")
 
 
@@ -142,27 +146,29 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int = 16, seed: int =
 
     Adds ``shard`` (from 0) and ``slot`` (place within the shard, without gaps,
     from 0); input columns of these names are replaced.  Shard sizes differ by
-    one row at most.  The order depends only on ``key``, the seed and the
-    number of rows, so a rerun or a lost task gives the same shards.  Rows that
-    share a key, null keys included, are numbered and shuffled one by one.  An
-    empty table gives an empty table.
+    one row at most.  The order depends only on the rows and the seed, so a
+    rerun or a lost task gives the same shards.  Rows that share a key, null
+    keys included, are numbered by a hash of their other columns (maps, which
+    have none, aside) and shuffled one by one.  An empty table gives an empty
+    table.
     """
     kept = rows.drop("shard", "slot")
     n = rows.count()
-    wanted = max(1, min(MAX_CELLS, n // ROWS_PER_CELL))
+    wanted = max(1, min(n // ROWS_PER_CELL, isqrt(n // ROWS_PER_COUNT)))
     blocks = 1 << (wanted - 1).bit_length()
     per_shard = max(1, wanted // shards)
     totals = [n // shards + (s < n % shards) for s in range(shards)]
     cells = [t // per_shard + (c < t % per_shard) for t in totals for c in range(per_shard)]
 
-    packed = kept.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    hashed = [F.col(f"`{f.name}`") for f in kept.schema if "map<" not in f.dataType.simpleString()]
+    packed = kept.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(*hashed).alias("mark"))
     packed = packed.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(blocks)).cast("int"))
     matrix = communication_matrix(packed.groupBy("block").count(), blocks, cells, seed).select(
         "block",
         _running("counts").alias("ends"),
     )
     # Permute each block, then deal its rows out by its row of the matrix.
-    repeat = F.row_number().over(Window.partitionBy("block", "key").orderBy("key"))
+    repeat = F.row_number().over(Window.partitionBy("block", "key").orderBy("mark"))
     order = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed + 1), "key", "repeat"), "key", "repeat")
     dealt = (
         packed.repartition("block")

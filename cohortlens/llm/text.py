@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.shipping import ship_by_value
-from cohortlens.session import materialize
 from cohortlens.sources.tables import table_path
 
 ship_by_value(__name__)
@@ -42,12 +41,3 @@ def shared_value(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
     return lambda: pickle.loads(packed.value)
-
-
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """Store ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
-
-    A larger table is returned without the mark, so Spark joins it by shuffling.
-    """
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -20,7 +20,8 @@ from cohortlens.llm.licenses import NOTICES, document_licenses, notice_blocks
 from cohortlens.llm.mixing import mix_to_targets
 from cohortlens.llm import neighbours
 from cohortlens.llm.neighbours import BEAM, beam_search, build_graph, nearest
-from cohortlens.llm.sharding import shuffle_into_shards
+from cohortlens.llm import sharding
+from cohortlens.llm.sharding import communication_matrix, shuffle_into_shards
 from cohortlens.llm.simhash import fingerprint, near_duplicates
 from cohortlens.llm.tokens import TrieCounter, token_count
 from cohortlens.session import materialize
@@ -42,11 +43,38 @@ def test_shards_are_exact_complete_and_stable(spark):
     assert all(v == list(range(len(v))) for v in slots.values())
     assert {len(v) for v in slots.values()} <= {len(rows) // 16, len(rows) // 16 + 1}
     again = shuffle_into_shards(docs.repartition(5), "doc_id", 16).collect()
-    unique = {r.doc_id: (r.shard, r.slot) for r in got if r.doc_id not in (7, None)}
-    assert unique == {r.doc_id: (r.shard, r.slot) for r in again if r.doc_id not in (7, None)}
+    assert Counter(map(tuple, again)) == Counter(map(tuple, got))
     assert shuffle_into_shards(docs.limit(0), "doc_id").count() == 0
 
 
+def test_communication_matrix_has_exact_sums_and_the_right_spread(spark):
+    sizes, cells = [800, 0, 1500, 1220, 1800, 660, 1160, 860], [20] * 400
+    table = spark.createDataFrame([(b, n) for b, n in enumerate(sizes) if n], "block int, count long")
+    matrix = {r["block"]: r["counts"] for r in communication_matrix(table, 8, cells, 5).collect()}
+    counts = np.array([matrix[b] for b in range(8)])
+    assert counts.min() >= 0 and counts.sum(axis=1).tolist() == sizes and counts.sum(axis=0).tolist() == cells
+    for size, row in zip(sizes, counts):
+        share = size / sum(sizes)
+        assert row.var() == pytest.approx(20 * share * (1 - share), rel=0.3)
+
+
+def test_shards_of_many_blocks_are_exact_and_uniform(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "ROWS_PER_CELL", 64)
+    monkeypatch.setattr(sharding, "ROWS_PER_COUNT", 1)
+    n = 4099  # 64 blocks and cells
+    docs = spark.range(n).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.col("id").alias("row"))
+    got = sorted(shuffle_into_shards(docs, "doc_id", 16).collect(), key=lambda r: (r.shard, r.slot))
+    assert sorted(r.row for r in got) == list(range(n))
+    places = [(r.shard, r.slot) for r in got]
+    assert places == [(s, i) for s in range(16) for i in range(n // 16 + (s < n % 16))]
+    again = shuffle_into_shards(docs.repartition(7), "doc_id", 16).collect()
+    assert sorted(map(tuple, again), key=lambda r: r[2:]) == [tuple(r) for r in got]
+    # In uniform order the place tells nothing about the row, and neighbours nothing about each other.
+    order = np.array([r.row for r in got])
+    assert abs(np.corrcoef(order, np.arange(n))[0, 1]) < 0.07
+    assert abs(np.corrcoef(order[1:], order[:-1])[0, 1]) < 0.07
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     sources = ["a"] * 900 + ["b"] * 60 + [None] * 300 + ["c"] * 200
