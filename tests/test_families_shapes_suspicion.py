@@ -66,8 +66,9 @@ def test_shapes_tell_courses_apart(spark):
     assert sorted(map(len, shapes.values())) == [1, 1] and shapes["1950"] != shapes["1990"]
 
 
-def test_shapes_of_staged_names_fit_better_than_generations(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_shapes_of_staged_names_fit_better_than_generations(spark, data_dir, scale):
+    folder = str(data_dir / scale)
     dense = jobs.dense_yearly(spark, folder).toPandas()
     table = dense.pivot(index="name", columns="year", values="count")
     table = table[table.sum(axis=1) > 0]
