@@ -9,19 +9,23 @@ from pathlib import Path
 import pytest
 
 from cohortlens.functions.matching import similarity
+from cohortlens.operators import similarity as similarity_module
 from cohortlens.operators.aggregates import distinct_names
 from cohortlens.operators.similarity import (
     candidate_pairs,
     closest_matches,
+    closest_names,
     name_lengths,
     popular_matches,
     prefix_index,
+    search_blocks,
     similar_names_text,
     similarity_join,
     tagged_vocabulary,
 )
 from cohortlens.plans.profile import stored_matches
 from cohortlens.session import materialize
+from cohortlens.sinks.publish import read_current
 from cohortlens.sources.facts import load_facts
 
 
@@ -123,3 +127,40 @@ def test_similar_names_text_forms(spark):
     )
     got = {r["name"]: r["similar_names"] for r in similar_names_text(names, popular).collect()}
     assert got == {"w": "", "x": "A", "y": "A and B", "z": "A, B, and C"}
+
+
+def best_of_all(names, cutoff, size):
+    """The ``size`` closest names of each, in order, from all pairs."""
+    out = {}
+    for (name, candidate), score in brute_force(names, cutoff).items():
+        out.setdefault(name, []).append((score, candidate))
+    return {name: [(c, s) for s, c in sorted(found, reverse=True)[:size]] for name, found in out.items()}
+
+
+def in_order(rows):
+    out = {}
+    for r in sorted(rows, key=lambda r: r["pos"]):
+        out.setdefault(r["name"], []).append((r["candidate"], r["score"]))
+    return out
+
+
+def test_closest_names_of_several_blocks_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(3)
+    names = sorted({"".join(rng.choice("anelió") for _ in range(rng.randint(1, 9))) for _ in range(400)})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    monkeypatch.setattr(similarity_module, "_QUERY_ROWS", (150, 150))
+    monkeypatch.setattr(similarity_module, "_CLOSEST_CANDIDATE_ROWS", 130)
+    monkeypatch.setattr(similarity_module, "_PRODUCT", (64, 50))
+    found = search_blocks(df, df, 0.65, 3)
+    assert found.groupBy("name").count().agg({"count": "max"}).first()[0] <= 4 * 3  # no more than the best of each block
+    assert in_order(closest_names(df, 3).collect()) == best_of_all(names, 0.65, 3)
+
+
+def test_stored_matches_are_short_and_stay_the_closest(spark, out_dir):
+    names = [f"Ann{a}{b}" for a in "abcde" for b in "fghij"]
+    for some in (names[:15], names, names[4:], [*names[2:20], "Annika"]):
+        df = spark.createDataFrame([(n,) for n in some], "name string")
+        got = closest_matches(stored_matches(df, out_dir, size=5), 5)
+        assert in_order(got.collect()) == best_of_all(some, 0.65, 5)
+    stored = read_current(spark, out_dir, "matches_0.65").where("candidate is not null")
+    assert stored.count() == 5 * 19
