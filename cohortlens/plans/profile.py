@@ -58,7 +58,7 @@ RANK_VALUES = {
 }
 
 
-def name_cube(facts: DataFrame) -> DataFrame:
+def name_cube(facts: DataFrame, states: bool = True) -> DataFrame:
     """Grouping-set aggregate of the facts at three grains, tagged by ``level``.
 
     ``level`` is ``year`` for ``(name, year)`` rows, ``gender`` for
@@ -69,9 +69,8 @@ def name_cube(facts: DataFrame) -> DataFrame:
         .when(F.grouping("gender") == 0, F.lit("gender"))
         .otherwise(F.lit("state"))
     )
-    return facts.groupingSets(
-        [["name", "year"], ["name", "gender"], ["name", "state"]], "name", "year", "gender", "state"
-    ).agg(
+    grains = [["name", "year"], ["name", "gender"], *([["name", "state"]] if states else [])]
+    return facts.groupingSets(grains, "name", "year", "gender", "state").agg(
         level.alias("level"),
         F.sum("count").alias("births"),
         F.count(F.lit(1)).alias("rows"),
@@ -178,9 +177,9 @@ def trending_value(gender: Column) -> Column:
     return F.when(eligible, F.col("recent_trend"))
 
 
-def summarize(facts: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> tuple[DataFrame, list[int]]:
-    """Checkpointed per-name summary and the year axis."""
-    return summarize_cube(materialize(name_cube(facts)), as_of_year)
+def summarize(facts: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, states: bool = True) -> tuple[DataFrame, list[int]]:
+    """Checkpointed per-name summary and the year axis; ``top_state`` is only known with ``states``."""
+    return summarize_cube(materialize(name_cube(facts, states)), as_of_year)
 
 
 def summarize_cube(cube: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> tuple[DataFrame, list[int]]:

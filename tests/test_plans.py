@@ -7,7 +7,7 @@ import re
 from cohortlens.operators.ranking import dense_rank_desc, leaderboards
 from cohortlens.operators.similarity import closest_matches, similarity_join
 from cohortlens.plans import jobs
-from cohortlens.plans.profile import name_cube
+from cohortlens.plans.profile import name_cube, summarize
 from cohortlens.sources.facts import load_facts
 
 
@@ -76,3 +76,11 @@ def test_python_runs_only_in_the_scorer_and_archive_expansion(spark, data_dir):
     for job in [jobs.overall_count, jobs.top_state, jobs.median_age, jobs.dense_yearly, jobs.overall_male_rank]:
         plan = plan_of(job(spark, folder))
         assert "Python" not in plan and "MapInPandas" not in plan
+
+
+def test_trends_are_found_without_counting_states(spark, facts_of):
+    facts = facts_of([(s, "F", y, n, 60 + y - 2017 + k) for s in ("CA", "NY") for y in range(2017, 2021) for k, n in enumerate(("Anna", "Zoe"))])
+    cube = name_cube(facts, states=False)
+    assert {r["level"] for r in cube.select("level").distinct().collect()} == {"year", "gender"}
+    whole, short = (summarize(facts, states=states)[0].drop("top_state") for states in (True, False))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, short.collect()))
