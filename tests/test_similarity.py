@@ -164,3 +164,20 @@ def test_stored_matches_are_short_and_stay_the_closest(spark, out_dir):
         assert in_order(got.collect()) == best_of_all(some, 0.65, 5)
     stored = read_current(spark, out_dir, "matches_0.65").where("candidate is not null")
     assert stored.count() == 5 * 19
+
+
+def test_each_query_gets_its_closest_names_from_one_task(spark, monkeypatch):
+    rng = random.Random(4)
+    names = sorted({"".join(rng.choice("anelió") for _ in range(rng.randint(1, 9))) for _ in range(400)})
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    monkeypatch.setattr(similarity_module, "_QUERY_ROWS", (5, 5))
+    monkeypatch.setattr(similarity_module, "_CLOSEST_CANDIDATE_ROWS", 60)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")  # candidates come in several parts
+    try:
+        found = search_blocks(df, df, 0.65, 3).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {}
+    for r in sorted(found, key=lambda r: (r["score"], r["candidate"]), reverse=True):
+        got.setdefault(r["name"], []).append((r["candidate"], r["score"]))
+    assert got == best_of_all(names, 0.65, 3)
