@@ -38,9 +38,11 @@ from cohortlens.config import (
     RANK_BOARDS,
     SHORTLIST_SIZE,
     SIMILARITY_CUTOFF,
+    TREND_LOOKBACK,
     TRENDING_FLOOR,
 )
 from cohortlens.functions.columns import generation, growth_percent, modal_values, share_percent, whole_number
+from cohortlens.operators.aggregates import latest_year
 from cohortlens.operators.ranking import backfill, dense_rank_desc, rank_buckets, rank_maxima, value_bounds
 from cohortlens.operators.similarity import closest_matches, closest_names, popular_matches, search_blocks, similar_names_text
 from cohortlens.operators.timeseries import has_years, trend_expr, trend_sums
@@ -188,6 +190,19 @@ def summarize_cube(cube: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> tup
     return materialize(name_summary(cube, axis, as_of_year)), axis
 
 
+def rank_values(facts: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """Checkpointed ``(name, overall_count, *values)`` with the values of all six rankings.
+
+    They need the years of a trend only.  All earlier years count as one, so
+    few rows of each name are shuffled, however many years it has.
+    """
+    latest = latest_year(facts)
+    if latest is not None:
+        facts = facts.withColumn("year", F.greatest("year", F.lit(latest - TREND_LOOKBACK - 1)))
+    summary, _ = summarize(facts, as_of_year, states=False)
+    return summary.select("name", "overall_count", *RANK_VALUES.values())
+
+
 CUBE_KEYS = ["name", "year", "gender", "state", "level"]
 CUBE_MEASURES = ["births", "rows", "male", "female"]
 
