@@ -42,7 +42,7 @@ from cohortlens.config import (
     TRENDING_FLOOR,
 )
 from cohortlens.functions.columns import generation, growth_percent, modal_values, share_percent, whole_number
-from cohortlens.operators.aggregates import latest_year
+from cohortlens.operators.aggregates import axis_years, latest_year
 from cohortlens.operators.ranking import backfill, dense_rank_desc, rank_buckets, rank_maxima, value_bounds
 from cohortlens.operators.similarity import closest_matches, closest_names, popular_matches, search_blocks, similar_names_text
 from cohortlens.operators.timeseries import has_years, trend_expr, trend_sums
@@ -312,16 +312,15 @@ def build_profile(
     as_of_year: int = DEFAULT_AS_OF_YEAR,
     cutoff: float = SIMILARITY_CUTOFF,
     matches_root: str | None = None,
-    only: DataFrame | None = None,
 ) -> Profile:
     """Compute the per-name profile of ``facts`` (see module docstring).
 
     The rankings and the similar names both read only the summary, so they
     are submitted as two concurrent Spark jobs; the cluster runs their tasks
     side by side instead of one small stage after another.  ``matches_root``
-    and ``only`` say how similar names are found (see :func:`similar_names`).
+    says where matches of names are kept (see :func:`similar_names`).
     """
-    return profile_from_cube(materialize(name_cube(facts)), as_of_year, cutoff, matches_root, only)
+    return profile_from_cube(materialize(name_cube(facts)), as_of_year, cutoff, matches_root)
 
 
 def profile_from_cube(
@@ -329,14 +328,28 @@ def profile_from_cube(
     as_of_year: int = DEFAULT_AS_OF_YEAR,
     cutoff: float = SIMILARITY_CUTOFF,
     matches_root: str | None = None,
-    only: DataFrame | None = None,
 ) -> Profile:
     """The profile from a stored cube (see :func:`name_cube`)."""
     summary, _ = summarize_cube(cube, as_of_year)
     with ThreadPoolExecutor(max_workers=2) as pool:
         ranks_job = pool.submit(lambda: materialize(ranks_long(summary)))
-        similar_job = pool.submit(lambda: materialize(similar_names(summary, cutoff, matches_root, only)))
+        similar_job = pool.submit(lambda: materialize(similar_names(summary, cutoff, matches_root)))
         ranks = ranks_job.result()
         similar = similar_job.result()
     maxima = rank_maxima(ranks)
     return Profile(assemble(summary, ranks, similar, maxima), ranks, summary)
+
+
+def profile_of(
+    facts: DataFrame, only: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, cutoff: float = SIMILARITY_CUTOFF
+) -> DataFrame:
+    """The profile's rows of a few names, given as a table with ``name``.
+
+    Other names are ranked and compared with these, but not summarized.
+    """
+    values = rank_values(facts, as_of_year)
+    ranks = materialize(ranks_long(values))
+    cube = name_cube(facts.join(F.broadcast(only), "name", "left_semi"))
+    summary = materialize(name_summary(cube, axis_years(facts), as_of_year))
+    similar = similar_names(values, cutoff, only=only).join(F.broadcast(only), "name", "left_semi")
+    return assemble(summary, ranks.join(F.broadcast(only), "name", "left_semi"), similar, rank_maxima(ranks))

@@ -7,7 +7,7 @@ import re
 from cohortlens.operators.ranking import dense_rank_desc, leaderboards
 from cohortlens.operators.similarity import closest_matches, similarity_join
 from cohortlens.plans import jobs
-from cohortlens.plans.profile import RANK_VALUES, name_cube, rank_values, summarize
+from cohortlens.plans.profile import RANK_VALUES, build_profile, name_cube, profile_of, rank_values, summarize
 from cohortlens.sources.facts import load_facts
 
 
@@ -86,9 +86,12 @@ def test_trends_are_found_without_counting_states(spark, facts_of):
     assert sorted(map(str, whole.collect())) == sorted(map(str, short.collect()))
 
 
-def test_ranks_need_no_row_for_every_year(spark, facts_of):
+def test_ranks_and_single_profiles_need_no_row_for_every_year(spark, facts_of):
     rows = [(s, g, y, n, 60 + (y - 1990) * k) for s in ("CA", "NY") for g, n, k in (("F", "Anna", 3), ("F", "Zoe", 5), ("M", "Jon", 2), ("M", "Anna", 1)) for y in range(1990, 2021)]
     facts = facts_of([*rows, ("CA", "M", 1950, "Old", 7)])
     columns = ["name", "overall_count", *RANK_VALUES.values()]
     whole = summarize(facts)[0].select(columns)
     assert sorted(map(str, rank_values(facts).collect())) == sorted(map(str, whole.collect()))
+    only = spark.createDataFrame([("Anna",), ("Old",)], "name string")
+    profile = build_profile(facts).table.where("name in ('Anna', 'Old')")
+    assert sorted(map(str, profile_of(facts, only).collect())) == sorted(map(str, profile.collect()))
