@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators.families import spelling_families
+from cohortlens.functions.matching import similarity
+from cohortlens.operators.families import head_matches, spelling_families
 from cohortlens.operators.shapes import popularity_shapes
 from cohortlens.operators.suspicion import count_suspicion
 from cohortlens.plans import jobs
@@ -51,9 +52,25 @@ def test_families_of_staged_names(spark, data_dir):
     assert {r["name"]: tuple(r)[1:] for r in got} == expected_families(totals, matches)
 
 
+@pytest.mark.parametrize("cutoff", [0.65, 0.85])
+def test_names_are_compared_with_heads_only(spark, cutoff):
+    rng = random.Random(5)
+    names = sorted({"".join(rng.choice(["an", "na", "li", "el", "o"]) for _ in range(rng.randrange(1, 5))) for _ in range(150)})
+    totals = [(n, rng.randrange(0, 40)) for n in names]
+    table = spark.createDataFrame(totals, "name string, overall_count long")
+    every = [(a, b, similarity(b, a)) for a in names for b in names if a != b and similarity(b, a) >= cutoff]
+    expected = expected_families(totals, every)
+    matches = head_matches(table, cutoff, block_rows=20)
+    assert {r["name"]: tuple(r)[1:] for r in spelling_families(table, matches).collect()} == expected
+    if cutoff == 0.65:
+        heads = {head for head, *_ in expected.values()}
+        assert sorted((r["name"], r["candidate"]) for r in matches.collect()) == [(a, b) for a, b, _ in every if b in heads]
+
+
 def test_no_names_give_no_families_and_no_shapes(spark):
     none = spark.createDataFrame([], "name string, overall_count long")
     assert spelling_families(none, spark.createDataFrame([], MATCHES)).count() == 0
+    assert head_matches(none).count() == 0
     assert popularity_shapes(spark.createDataFrame([], YEARLY), []).count() == 0
 
 
