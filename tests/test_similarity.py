@@ -6,9 +6,10 @@ import difflib
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from cohortlens.functions.matching import similarity
+from cohortlens.functions.matching import Spellings, similarity
 from cohortlens.operators import similarity as similarity_module
 from cohortlens.operators.aggregates import distinct_names
 from cohortlens.operators.similarity import (
@@ -61,6 +62,20 @@ def test_score_is_asymmetric():
     assert similarity("", "abc") == 0
 
 
+def test_pairs_with_the_same_letters_in_another_order_are_not_scored():
+    long = "ab" * 40
+    queries, candidates = np.array(["marion", long], object), np.array(["marian", "noiram", long + "c"], object)
+    found = Spellings(queries, candidates).reachable(slice(0, 2), slice(0, 3), np.full(2, 0.65))
+    assert sorted(zip(*map(np.ndarray.tolist, found))) == [(0, 0), (1, 2)]
+
+
+def test_pairs_that_reach_the_cutoff_are_never_left_out():
+    rng = random.Random(8)
+    names = np.array(["".join(rng.choice("aabcé😀") for _ in range(rng.choice([1, 3, 5, 7, 63, 64, 65, 90]))) for _ in range(120)], object)
+    found = set(zip(*map(np.ndarray.tolist, Spellings(names, names).reachable(slice(0, 120), slice(0, 120), np.full(120, 0.65)))))
+    assert found >= {(i, j) for i, a in enumerate(names) for j, b in enumerate(names) if similarity(b, a) >= 0.65}
+
+
 def test_asymmetric_pair_at_lower_cutoff(spark):
     got = joined(spark, ["tide", "diet"], 0.5)
     assert got == {("tide", "diet"): 0.5}
