@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import generation, modal_values, share_percent
+from cohortlens.session import shuffle_partitions
 
 
 def distinct_names(facts: DataFrame) -> DataFrame:
@@ -165,8 +166,15 @@ def text_length(facts: DataFrame) -> DataFrame:
 
 
 def yearly_gender_births(facts: DataFrame) -> DataFrame:
-    """Births per (year, gender, name), summed over regions."""
-    return facts.groupBy("year", "gender", "name").agg(F.sum("count").alias("births"))
+    """Births per (year, gender, name), summed over regions.
+
+    Few facts of a file share a group, so combining them before the shuffle
+    saves little and takes memory for nearly every fact that a task reads.  The
+    facts are dealt out by group first; a task then holds its own groups only.
+    """
+    group = ["year", "gender", "name"]
+    dealt = facts.select(*group, "count").repartition(shuffle_partitions(facts.sparkSession), *group)
+    return dealt.groupBy(*group).agg(F.sum("count").alias("births"))
 
 
 def state_profile(facts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from cohortlens.operators.aggregates import yearly_gender_births
 from cohortlens.operators.ranking import dense_rank_desc, leaderboards
 from cohortlens.operators.similarity import closest_matches, similarity_join
 from cohortlens.plans import jobs
@@ -95,3 +96,16 @@ def test_ranks_and_single_profiles_need_no_row_for_every_year(spark, facts_of):
     only = spark.createDataFrame([("Anna",), ("Old",)], "name string")
     profile = build_profile(facts).table.where("name in ('Anna', 'Old')")
     assert sorted(map(str, profile_of(facts, only).collect())) == sorted(map(str, profile.collect()))
+
+
+def steps_of(df) -> list[str]:
+    """Operators of the physical plan, the first to run at the front."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.M)
+
+
+def test_yearly_births_take_no_memory_where_facts_are_read(spark, facts_of):
+    births = yearly_gender_births(facts_of([("CA", "F", 2020, "Anna", 5), ("NY", "F", 2020, "Anna", 7), ("NY", "M", 2020, "Anna", 1)]))
+    steps = steps_of(births)
+    assert steps.count("Exchange") == 1
+    assert "HashAggregate" not in steps[: steps.index("Exchange")]
+    assert sorted(map(tuple, births.collect())) == [(2020, "F", "Anna", 12), (2020, "M", "Anna", 1)]
