@@ -8,7 +8,8 @@ from cohortlens.operators.aggregates import yearly_gender_births
 from cohortlens.operators.ranking import dense_rank_desc, leaderboards
 from cohortlens.operators.similarity import closest_matches, similarity_join
 from cohortlens.plans import jobs
-from cohortlens.plans.profile import RANK_VALUES, build_profile, name_cube, profile_of, rank_values, summarize
+from cohortlens.plans.profile import RANK_VALUES, build_profile, name_cube, name_summary, profile_of, rank_values, summarize
+from cohortlens.session import materialize
 from cohortlens.sources.facts import load_facts
 
 
@@ -109,3 +110,10 @@ def test_yearly_births_take_no_memory_where_facts_are_read(spark, facts_of):
     assert steps.count("Exchange") == 1
     assert "HashAggregate" not in steps[: steps.index("Exchange")]
     assert sorted(map(tuple, births.collect())) == [(2020, "F", "Anna", 12), (2020, "M", "Anna", 1)]
+
+
+def test_summary_shuffles_rows_and_not_unfinished_statistics(spark, facts_of):
+    cube = materialize(name_cube(facts_of([("CA", "F", 2020, "Anna", 5), ("NY", "F", 2019, "Anna", 7)])))
+    steps = steps_of(name_summary(cube, [2019, 2020]))
+    assert steps.count("Exchange") == 1
+    assert not [x for x in steps[: steps.index("Exchange")] if "Aggregate" in x]
