@@ -1,7 +1,8 @@
 """Per-name aggregates over the fact table.
 
 Each function takes valid facts and returns one narrow DataFrame keyed by
-``name`` (or by ``name, year``).  All of them are hash aggregations with a
+``name`` (or by ``name, year``).  All but
+:func:`yearly_gender_births` are hash aggregations with a
 map-side partial step, so a name that holds a large share of the rows is
 combined on every mapper before the shuffle and never lands whole in one
 task.  Row-weighted statistics (modes, mean year, median year) count fact
